@@ -98,8 +98,9 @@ def base_fields() -> list[str]:
     ]
 
 
-def encode_alerts(alerts: DataFrame) -> DataFrame:
-    """Alert records as messages keyed by card, with every null field left out."""
+def alert_message(alerts: DataFrame) -> tuple[Column, Column]:
+    """(key, value) columns of alert records: card id bytes and the JSON alert with
+    every null field left out."""
     snap = F.col("transaction")
     snapshot = F.struct(
         snap["transaction_id"].alias("transaction_id"),
@@ -113,11 +114,16 @@ def encode_alerts(alerts: DataFrame) -> DataFrame:
         snap["injected_anomaly"].alias("injected_anomaly"),
     )
     body = F.struct(
-        "alert_id", "transaction_id", "card_id", "user_id",
+        F.col("alert_id"), F.col("transaction_id"), F.col("card_id"), F.col("user_id"),
         wire_time(F.col("timestamp")).alias("timestamp"),
-        "anomaly_kind", "description", "severity", snapshot.alias("transaction"),
-    )
-    return alerts.select(
-        F.encode(F.col("card_id"), "UTF-8").alias("key"),
-        F.encode(F.to_json(body, {"ignoreNullFields": "true"}), "UTF-8").alias("value"),
+        F.col("anomaly_kind"), F.col("description"), F.col("severity"), snapshot.alias("transaction"),
     )
+    key = F.encode(F.col("card_id"), "UTF-8")
+    value = F.encode(F.to_json(body, {"ignoreNullFields": "true"}), "UTF-8")
+    return key, value
+
+
+def encode_alerts(alerts: DataFrame) -> DataFrame:
+    """Alert records as messages keyed by card, with every null field left out."""
+    key, value = alert_message(alerts)
+    return alerts.select(key.alias("key"), value.alias("value"))
