@@ -44,16 +44,17 @@ def _lenient_number(v: Column, path: str) -> tuple[Column, Column]:
     return value.isNotNull(), value
 
 
-def lenient_transactions(raw: DataFrame) -> DataFrame:
+def lenient_transactions(raw: DataFrame, with_arrival: bool = False) -> DataFrame:
     """Transactions decoded the lenient way; payloads it cannot use are dropped.
 
     Kept: a payload starting with one JSON object (text after it is ignored) with a
     non-null ``card_id``, a ``location`` object with no keys besides ``lat``/``lon``
     and an ISO-8601 ``timestamp`` with offset. Text fields take numbers as text;
     absent numbers read as 0.0; quoted numbers are read; text is kept exactly.
+    ``with_arrival`` adds the message's broker time as ``arrived_at``.
     """
     v = J.lenient_object(J.payload_text(F.col("value")))
-    parsed = raw.select("partition", "offset", v.alias("_v"))
+    parsed = raw.select("partition", "offset", F.col("timestamp").alias("arrived_at"), v.alias("_v"))
     v = F.col("_v")
     checks = []
     cols = {}
@@ -98,6 +99,7 @@ def lenient_transactions(raw: DataFrame) -> DataFrame:
         cols["remaining_limit_pln"].alias("remaining_limit_pln"),
         cols["merchant"].alias("merchant"),
         cols["injected_anomaly"].alias("injected_anomaly"),
+        *([F.col("arrived_at")] if with_arrival else []),
     )
 
 

@@ -238,3 +238,75 @@ def by_home_region(alerts: DataFrame, fleet_first: DataFrame) -> DataFrame:
 
 def kind_order(df: DataFrame) -> DataFrame:
     return df.orderBy(kind_position(F.col("anomaly_kind")))
+
+
+# Names of the five half-open severity buckets, in bucket order.
+BUCKET_NAMES: tuple[str, ...] = ("0-0.2", "0.2-0.4", "0.4-0.6", "0.6-0.8", "0.8-1.0")
+REPORT_LINE_SCHEMA = "report string, name string, value bigint, mean_severity double, max_severity double"
+
+
+def report_keys(archive: DataFrame, as_of: datetime | str) -> DataFrame:
+    """Each stored alert as the report lines it counts towards: ``(report, name, severity)``.
+
+    An alert counts once for the archive total, once for the last hour when stored
+    from an hour before ``as_of`` on, once for its kind, once for its severity
+    bucket when in range and once for its card. One grouping over these keys gives
+    all four archive reports at once, which a streaming query can keep as state.
+    """
+    since = F.lit(as_of).cast("timestamp") - F.expr("INTERVAL 1 HOUR")
+    bucket = severity_bucket(F.col("severity"))
+    bucket_name = F.element_at(F.array(*[F.lit(n) for n in BUCKET_NAMES]), bucket + 1)
+
+    def line(report: str, name: Column) -> Column:
+        return F.struct(F.lit(report).alias("report"), name.cast("string").alias("name"))
+
+    keys = F.array_compact(
+        F.array(
+            line("totals", F.lit("total")),
+            F.when(F.col("stored_at") >= since, line("totals", F.lit("last_hour"))),
+            line("kind", F.col("anomaly_kind")),
+            F.when(bucket.isNotNull(), line("bucket", bucket_name)),
+            line("top_card", F.col("card_id")),
+        )
+    )
+    return archive.select(F.explode(keys).alias("_k"), "severity").select("_k.report", "_k.name", "severity")
+
+
+def report_counts(keys: DataFrame) -> DataFrame:
+    """Count, severity sum and maximum per report line (map-side combined)."""
+    return keys.groupBy("report", "name").agg(
+        F.count(F.lit(1)).alias("value"), F.sum("severity").alias("sev_sum"), F.max("severity").alias("max_severity")
+    )
+
+
+def report_lines(counts: DataFrame, k: int = 5) -> DataFrame:
+    """The archive report lines from :func:`report_counts`: totals (total,
+    last_hour), kinds present with mean and max severity, the five buckets with
+    zeros, and the ``k`` cards with most alerts (ties by card id)."""
+    spark = counts.sparkSession
+    null_d = F.lit(None).cast("double")
+    fixed = spark.createDataFrame(
+        [("totals", "total"), ("totals", "last_hour")] + [("bucket", n) for n in BUCKET_NAMES],
+        "report string, name string",
+    )
+    filled = fixed.join(counts, ["report", "name"], "left").select(
+        "report", "name", F.coalesce(F.col("value"), F.lit(0)).cast("long").alias("value"),
+        null_d.alias("mean_severity"), null_d.alias("max_severity"),
+    )
+    kinds = counts.filter(F.col("report") == "kind").select(
+        "report", "name", F.col("value").cast("long").alias("value"),
+        (F.col("sev_sum") / F.col("value")).alias("mean_severity"), "max_severity",
+    )
+    top = (
+        counts.filter(F.col("report") == "top_card")
+        .orderBy(F.col("value").desc(), F.col("name"))
+        .limit(k)
+        .select("report", "name", F.col("value").cast("long").alias("value"), null_d.alias("mean_severity"),
+                null_d.alias("max_severity"))
+    )
+    return filled.unionByName(kinds).unionByName(top)
+
+
+def archive_report_lines(archive: DataFrame, as_of: datetime | str, k: int = 5) -> DataFrame:
+    """All four archive reports over a (batch) archive as report lines."""
+    return report_lines(report_counts(report_keys(archive, as_of)), k)

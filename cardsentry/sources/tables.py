@@ -33,3 +33,10 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one catalog table; Parquet carries the schema, so nothing is inferred."""
     return spark.read.parquet(table_path(root, name))
+
+
+def stream_source_path(path: str) -> str:
+    """A path the streaming file source accepts for a table stored either as one
+    Parquet file or as a folder of files: a glob matching exactly that path."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"

@@ -127,3 +127,35 @@ def encode_alerts(alerts: DataFrame) -> DataFrame:
     """Alert records as messages keyed by card, with every null field left out."""
     key, value = alert_message(alerts)
     return alerts.select(key.alias("key"), value.alias("value"))
+
+
+def write_topic(messages: DataFrame, path: str | None = None, kafka_options: dict[str, str] | None = None) -> None:
+    """Write key/value messages once: to Kafka (``kafka.bootstrap.servers``, ``topic``)
+    when ``kafka_options`` are given, else as a new Parquet folder at ``path``."""
+    if kafka_options:
+        writer = messages.select("key", "value").write.format("kafka")
+        for k, v in kafka_options.items():
+            writer = writer.option(k, v)
+        writer.save()
+        return
+    if not path:
+        raise ValueError("a folder path or kafka_options is needed")
+    messages.select("key", "value").write.mode("errorifexists").parquet(path)
+
+
+def topic_stream_writer(messages: DataFrame, checkpoint: str, path: str | None = None,
+                        kafka_options: dict[str, str] | None = None):
+    """A checkpointed stream writer of key/value messages to Kafka or a Parquet folder.
+
+    The checkpoint records which input was published, so a restarted query goes on
+    from there: exactly once into the folder sink, at least once into Kafka.
+    """
+    out = messages.select("key", "value").writeStream.option("checkpointLocation", checkpoint)
+    if kafka_options:
+        out = out.format("kafka")
+        for k, v in kafka_options.items():
+            out = out.option(k, v)
+        return out
+    if not path:
+        raise ValueError("a folder path or kafka_options is needed")
+    return out.format("parquet").option("path", path)
