@@ -6,6 +6,10 @@ from pyspark.sql import SparkSession
 
 from cardsentry.session import DEFAULT_CONF
 
+# Python workers (the streaming detector's state step) import the package too.
+_REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (_REPO, os.environ.get("PYTHONPATH", "")) if p)
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -37,3 +41,9 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture()
+def scratch() -> str:
+    """A fresh folder for one test's tables and checkpoints."""
+    return tempfile.mkdtemp(prefix="cardsentry-test-", dir="/tmp")
