@@ -39,19 +39,22 @@ BURST_SPAN_MS = 60000
 FAR_REGION = "EAST_ASIA"
 FAR_REGION_ALT = "NORTH_AMERICA"
 
+# Points drawn per planted location before falling back to the box centre.
+POINT_TRIES = 8
+
 # Structuring thresholds a planted amount is put just under.
 STRUCTURING_THRESHOLDS = (500.0, 1000.0, 5000.0)
 
 POSITION = ("src_partition", "src_offset")
 
 
-def draw(seed: int, salt: str, *keys: Column) -> Column:
+def draw(seed: int, salt: str | Column, *keys: Column) -> Column:
     """A uniform draw in [0, 1) from a 64-bit hash of the seed, a salt and keys."""
-    h = F.xxhash64(F.lit(int(seed)), F.lit(salt), *keys)
+    h = F.xxhash64(F.lit(int(seed)), salt if isinstance(salt, Column) else F.lit(salt), *keys)
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
 
 
-def row_draw(seed: int, salt: str, *extra: Column) -> Column:
+def row_draw(seed: int, salt: str | Column, *extra: Column) -> Column:
     """A uniform draw for the row at ``(src_partition, src_offset)``."""
     return draw(seed, salt, *[F.col(c) for c in POSITION], *extra)
 
@@ -104,11 +107,28 @@ def merchant_of(region: Column, u: Column, merchants: Mapping[str, Sequence[str]
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def point_in(region: Column, boxes: Sequence[Box], u_lat: Column, u_lon: Column) -> tuple[Column, Column]:
-    """A point drawn uniformly inside the named region's box."""
-    lat = between(u_lat, box_of(region, boxes, 2), box_of(region, boxes, 3))
-    lon = between(u_lon, box_of(region, boxes, 4), box_of(region, boxes, 5))
-    return lat, lon
+def point_in(region: Column, boxes: Sequence[Box], seed: int, salt: Column) -> Column:
+    """A point (struct of lat, lon) drawn inside the named region's box that the
+    region lookup assigns to that region.
+
+    Boxes may overlap (the first by priority wins), so up to ``POINT_TRIES`` points
+    are drawn uniformly in the box and the first one assigned to the region is kept;
+    if none is, the box centre is used when it is assigned to the region.
+    """
+    lat_lo, lat_hi = box_of(region, boxes, 2), box_of(region, boxes, 3)
+    lon_lo, lon_hi = box_of(region, boxes, 4), box_of(region, boxes, 5)
+    tries = F.array(
+        *[
+            F.struct(
+                between(row_draw(seed, F.concat(salt, F.lit("_lat")), F.lit(i)), lat_lo, lat_hi).alias("lat"),
+                between(row_draw(seed, F.concat(salt, F.lit("_lon")), F.lit(i)), lon_lo, lon_hi).alias("lon"),
+            )
+            for i in range(POINT_TRIES)
+        ]
+    )
+    centre = F.struct(((lat_lo + lat_hi) / 2).alias("lat"), ((lon_lo + lon_hi) / 2).alias("lon"))
+    fits = F.filter(F.array_append(tries, centre), lambda p: region_of(p["lat"], p["lon"], boxes) == region)
+    return F.coalesce(F.try_element_at(fits, F.lit(1)), F.try_element_at(tries, F.lit(1)))
 
 
 def _limit_before() -> Column:
@@ -129,15 +149,20 @@ def large_amount(seed: int) -> dict[str, Column]:
     }
 
 
-def impossible_travel(seed: int, boxes: Sequence[Box], merchants: Mapping[str, Sequence[str]]) -> dict[str, Column]:
-    """A point in the far region's box with a merchant of that region."""
+def travel_target(boxes: Sequence[Box]) -> Column:
+    """The far region a row is moved to: FAR_REGION, or FAR_REGION_ALT when the row
+    already lies in FAR_REGION."""
     own = region_of(F.col("lat"), F.col("lon"), boxes)
-    target = F.when(own == F.lit(FAR_REGION), F.lit(FAR_REGION_ALT)).otherwise(F.lit(FAR_REGION))
-    lat, lon = point_in(target, boxes, row_draw(seed, "it_lat"), row_draw(seed, "it_lon"))
+    return F.when(own == F.lit(FAR_REGION), F.lit(FAR_REGION_ALT)).otherwise(F.lit(FAR_REGION))
+
+
+def impossible_travel(seed: int, merchants: Mapping[str, Sequence[str]]) -> dict[str, Column]:
+    """The staged point in the far region's box (``_target``, ``_point``) with a
+    merchant of that region."""
     return {
-        "lat": lat,
-        "lon": lon,
-        "merchant": merchant_of(target, row_draw(seed, "it_merchant"), merchants),
+        "lat": F.col("_point.lat"),
+        "lon": F.col("_point.lon"),
+        "merchant": merchant_of(F.col("_target"), row_draw(seed, "it_merchant"), merchants),
         "_planted": F.lit("impossible_travel"),
     }
 
@@ -156,12 +181,14 @@ def burst(seed: int) -> dict[str, Column]:
     each amount in turn (never below 0)."""
     copy = F.col("copy")
     max_gap = (BURST_SPAN_MS - 1) // (MAX_BURST - 1)
-    steps = F.sequence(F.lit(0), copy)
-    offset_ms = F.aggregate(
-        steps, F.lit(0).cast("long"),
-        lambda acc, j: acc + F.when(j > 0, F.floor(row_draw(seed, "hf_gap", j) * max_gap)).otherwise(0).cast("long"),
+    # running sums over the copies before this one, unrolled (a burst has at most MAX_BURST copies)
+    offset_ms = sum(
+        F.when(copy >= j, F.floor(row_draw(seed, "hf_gap", F.lit(j)) * max_gap)).otherwise(0).cast("long")
+        for j in range(1, MAX_BURST)
+    )
+    spent = sum(
+        F.when(copy >= j, _burst_amount(seed, F.lit(j))).otherwise(F.lit(0.0)) for j in range(MAX_BURST)
     )
-    spent = F.aggregate(steps, F.lit(0.0), lambda acc, j: acc + _burst_amount(seed, j))
     derived_id = F.sha2(F.concat_ws("\u001f", F.lit("burst"), F.coalesce(F.col("transaction_id"), F.lit("")),
                                     *[F.col(c).cast("string") for c in POSITION], copy.cast("string")), 256)
     uuid = F.concat_ws(
@@ -178,19 +205,24 @@ def burst(seed: int) -> dict[str, Column]:
     }
 
 
-def new_geography(seed: int, boxes: Sequence[Box], merchants: Mapping[str, Sequence[str]]) -> dict[str, Column]:
-    """A point in a known region the card has not visited, with a merchant of it.
-    With every region visited the row stays as it was and is not planted."""
+def unvisited_target(seed: int, boxes: Sequence[Box]) -> Column:
+    """A known region missing from the card's visited regions, drawn uniformly; null
+    when the card has visited them all."""
     known = F.array(*[F.lit(b[1]) for b in sorted(boxes, key=lambda b: b[1])])
     unvisited = F.array_sort(F.array_except(known, F.coalesce(F.col("_visited"), F.array().cast("array<string>"))))
     n = F.size(unvisited)
-    target = F.when(n > 0, F.element_at(unvisited, pick_index(row_draw(seed, "ng_region"), n)))
-    lat, lon = point_in(target, boxes, row_draw(seed, "ng_lat"), row_draw(seed, "ng_lon"))
-    moved = target.isNotNull()
+    return F.when(n > 0, F.element_at(unvisited, pick_index(row_draw(seed, "ng_region"), n)))
+
+
+def new_geography(seed: int, merchants: Mapping[str, Sequence[str]]) -> dict[str, Column]:
+    """The staged point in an unvisited known region (``_target``, ``_point``) with a
+    merchant of it. With every region visited the row stays as it was and is not
+    planted."""
+    moved = F.col("_target").isNotNull()
     return {
-        "lat": F.when(moved, lat).otherwise(F.col("lat")),
-        "lon": F.when(moved, lon).otherwise(F.col("lon")),
-        "merchant": F.when(moved, merchant_of(target, row_draw(seed, "ng_merchant"), merchants)).otherwise(
+        "lat": F.when(moved, F.col("_point.lat")).otherwise(F.col("lat")),
+        "lon": F.when(moved, F.col("_point.lon")).otherwise(F.col("lon")),
+        "merchant": F.when(moved, merchant_of(F.col("_target"), row_draw(seed, "ng_merchant"), merchants)).otherwise(
             F.col("merchant")
         ),
         "_planted": F.when(moved, F.lit("new_geography")),
@@ -230,9 +262,9 @@ def kind_columns(seed: int, boxes: Sequence[Box], merchants: Mapping[str, Sequen
     """The column expressions of each kind."""
     return {
         "large_amount": large_amount(seed),
-        "impossible_travel": impossible_travel(seed, boxes, merchants),
+        "impossible_travel": impossible_travel(seed, merchants),
         "high_frequency": burst(seed),
-        "new_geography": new_geography(seed, boxes, merchants),
+        "new_geography": new_geography(seed, merchants),
         "limit_exhaustion": limit_exhaustion(seed),
         "structuring": structuring(seed),
     }
@@ -244,8 +276,18 @@ def plant(chosen: DataFrame, seed: int, boxes: Sequence[Box], merchants: Mapping
     A burst row becomes its copies first; every other row keeps ``copy`` 0. The
     label is the planted kind, or the row's own label where nothing was planted.
     """
-    k = F.when(F.col("_kind") == "high_frequency", burst_size(seed)).otherwise(F.lit(1))
+    kind = F.col("_kind")
+    k = F.when(kind == "high_frequency", burst_size(seed)).otherwise(F.lit(1))
     rows = chosen.withColumn("copy", F.explode(F.sequence(F.lit(0), k - 1)))
+    # the region and point of a move are computed once per row, then referenced
+    rows = rows.withColumn(
+        "_target",
+        F.when(kind == "impossible_travel", travel_target(boxes)).when(
+            kind == "new_geography", unvisited_target(seed, boxes)
+        ),
+    )
+    salt = F.when(kind == "impossible_travel", F.lit("it")).otherwise(F.lit("ng"))
+    rows = rows.withColumn("_point", F.when(F.col("_target").isNotNull(), point_in(F.col("_target"), boxes, seed, salt)))
     by_kind = kind_columns(seed, boxes, merchants)
     changed = sorted({c for cols in by_kind.values() for c in cols})
     exprs = {}
@@ -260,4 +302,4 @@ def plant(chosen: DataFrame, seed: int, boxes: Sequence[Box], merchants: Mapping
     planted = rows.withColumns(exprs)
     return planted.withColumn(
         "injected_anomaly", F.coalesce(F.col("_planted"), F.col("injected_anomaly"))
-    ).drop("_typical", "_visited")
+    ).drop("_typical", "_visited", "_target", "_point")
