@@ -18,7 +18,9 @@ white space follows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ISO-8601 date-time with a mandatory zone offset (Z or +hh:mm).
@@ -95,3 +97,19 @@ def object_keys(v: Column, path: str = "$") -> Column:
 def iso_instant(text: Column) -> Column:
     """Instant of an ISO-8601 date-time text with offset, else null."""
     return F.when(text.rlike(ISO_OFFSET_PATTERN), F.try_to_timestamp(text))
+
+
+def decoded_rows(df: DataFrame, fields: Sequence[Column], keep: Column | None = None) -> DataFrame:
+    """``df`` projected to ``fields`` (only the rows where ``keep`` holds), behind a
+    generator.
+
+    The fields read a parsed payload column computed once per row below. A filter on
+    top of that projection, here or in a later query, would be pushed below it by
+    the optimizer with the parse substituted into the predicate, once per field
+    test, so every payload would be parsed dozens of times. Predicates are not
+    pushed through a generator, so emitting each row as zero or one element of an
+    array keeps the parse single.
+    """
+    row = F.struct(*fields)
+    rows = F.array(row) if keep is None else F.array_compact(F.array(F.when(keep, row)))
+    return df.select(F.explode(rows).alias("_row")).select("_row.*")

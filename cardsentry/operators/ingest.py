@@ -54,7 +54,8 @@ def lenient_transactions(raw: DataFrame, with_arrival: bool = False) -> DataFram
     ``with_arrival`` adds the message's broker time as ``arrived_at``.
     """
     v = J.lenient_object(J.payload_text(F.col("value")))
-    parsed = raw.select("partition", "offset", F.col("timestamp").alias("arrived_at"), v.alias("_v"))
+    arrival = [F.col("timestamp").alias("arrived_at")] if with_arrival else []
+    parsed = raw.select("partition", "offset", *arrival, v.alias("_v"))
     v = F.col("_v")
     checks = []
     cols = {}
@@ -85,9 +86,9 @@ def lenient_transactions(raw: DataFrame, with_arrival: bool = False) -> DataFram
     keep = v.isNotNull()
     for c in checks:
         keep = keep & F.coalesce(c, F.lit(False))
-    return parsed.filter(keep).select(
-        "partition",
-        "offset",
+    fields = [
+        F.col("partition"),
+        F.col("offset"),
         cols["transaction_id"].alias("transaction_id"),
         cols["card_id"].alias("card_id"),
         cols["user_id"].alias("user_id"),
@@ -100,7 +101,8 @@ def lenient_transactions(raw: DataFrame, with_arrival: bool = False) -> DataFram
         cols["merchant"].alias("merchant"),
         cols["injected_anomaly"].alias("injected_anomaly"),
         *([F.col("arrived_at")] if with_arrival else []),
-    )
+    ]
+    return J.decoded_rows(parsed, fields, keep)
 
 
 def strict_transaction_ok(v: Column, prefix: str = "$") -> Column:
@@ -171,12 +173,15 @@ def triage_transactions(raw: DataFrame, preview_chars: int = 200) -> DataFrame:
     fields = _strict_fields(v)
     staged = staged.withColumn("status", status)
     is_ok = F.col("status") == "ok"
-    return staged.select(
-        "partition",
-        "offset",
-        "status",
-        *[F.when(is_ok, fields[n]).alias(n) for n in TRIAGE_FIELDS],
-        F.when(F.col("status") == "parse_error", F.substring(F.col("_text"), 1, preview_chars)).alias("preview"),
+    return J.decoded_rows(
+        staged,
+        [
+            F.col("partition"),
+            F.col("offset"),
+            F.col("status"),
+            *[F.when(is_ok, fields[n]).alias(n) for n in TRIAGE_FIELDS],
+            F.when(F.col("status") == "parse_error", F.substring(F.col("_text"), 1, preview_chars)).alias("preview"),
+        ],
     )
 
 
@@ -201,9 +206,9 @@ def strict_alerts(raw: DataFrame) -> DataFrame:
     ok = ok & J.is_number(J.jtype(v, "$.severity"))
     ok = ok & strict_transaction_ok(v, "$.transaction")
     snap = _strict_fields(v, "$.transaction")
-    return staged.filter(F.coalesce(ok, F.lit(False))).select(
-        "partition",
-        "offset",
+    fields = [
+        F.col("partition"),
+        F.col("offset"),
         J.as_string(v, "$.alert_id").alias("alert_id"),
         J.as_string(v, "$.transaction_id").alias("transaction_id"),
         J.as_string(v, "$.card_id").alias("card_id"),
@@ -220,4 +225,5 @@ def strict_alerts(raw: DataFrame) -> DataFrame:
         snap["remaining_limit_pln"].alias("tx_remaining_limit_pln"),
         snap["merchant"].alias("tx_merchant"),
         snap["injected_anomaly"].alias("tx_injected_anomaly"),
-    )
+    ]
+    return J.decoded_rows(staged, fields, F.coalesce(ok, F.lit(False)))

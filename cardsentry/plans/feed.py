@@ -10,7 +10,7 @@ from cardsentry.operators import checks, contract, ingest
 from cardsentry.operators.history import ROW_KEY
 from cardsentry.session import new_run_path
 from cardsentry.sources.tables import read_table
-from cardsentry.sources.topics import from_offsets
+from cardsentry.sources.topics import from_offsets, read_topic_table
 
 
 def read_transaction_feed(spark: SparkSession, root: str, start: dict[int, int] | None = None) -> DataFrame:
@@ -20,7 +20,7 @@ def read_transaction_feed(spark: SparkSession, root: str, start: dict[int, int]
 
 def ingest_transactions_lenient(spark: SparkSession, root: str) -> DataFrame:
     """Transaction messages decoded the detector's lenient way."""
-    return ingest.lenient_transactions(read_table(spark, root, "tx_messages"))
+    return ingest.lenient_transactions(read_topic_table(spark, root, "tx_messages"))
 
 
 def triage_transaction_payloads(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def triage_transaction_payloads(spark: SparkSession, root: str, quarantine_path:
     is written to ``quarantine_path`` (default: a fresh folder under the checkpoint
     root).
     """
-    triaged = ingest.triage_transactions(read_table(spark, root, "tx_messages"))
+    triaged = ingest.triage_transactions(read_topic_table(spark, root, "tx_messages"))
     quarantine_path = quarantine_path or new_run_path(spark, "quarantine")
     triaged.filter(F.col("status") != "ok").select("partition", "offset", "status", "preview").write.parquet(
         quarantine_path
@@ -40,7 +40,7 @@ def triage_transaction_payloads(spark: SparkSession, root: str, quarantine_path:
 
 def ingest_alert_feed(spark: SparkSession, root: str) -> DataFrame:
     """Alert messages decoded strictly with their snapshot; the rest are dropped."""
-    return ingest.strict_alerts(read_table(spark, root, "alert_messages"))
+    return ingest.strict_alerts(read_topic_table(spark, root, "alert_messages"))
 
 
 def check_transaction_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -81,16 +81,16 @@ def filter_feed_by_card(spark: SparkSession, root: str, text: str = "CARD-99", e
 
 def audit_transaction_contract(spark: SparkSession, root: str) -> DataFrame:
     """Each violation of the published transaction contract, per message."""
-    return contract.audit_transactions(read_table(spark, root, "tx_messages"))
+    return contract.audit_transactions(read_topic_table(spark, root, "tx_messages"))
 
 
 def audit_alert_contract(spark: SparkSession, root: str) -> DataFrame:
     """Each violation of the published alert contract, per message."""
-    return contract.audit_alerts(read_table(spark, root, "alert_messages"))
+    return contract.audit_alerts(read_topic_table(spark, root, "alert_messages"))
 
 
 def _triaged_with_issues(spark: SparkSession, root: str) -> DataFrame:
-    t = ingest.triage_transactions(read_table(spark, root, "tx_messages"))
+    t = ingest.triage_transactions(read_topic_table(spark, root, "tx_messages"))
     return t.withColumn("issues", checks.txn_issues(t))
 
 
@@ -114,7 +114,7 @@ def ingest_summary(spark: SparkSession, root: str, card: str | None = None) -> D
 
 def amount_summary(spark: SparkSession, root: str) -> DataFrame:
     """n, min, max and mean amount over strictly decoded messages (0.0 when none)."""
-    t = ingest.triage_transactions(read_table(spark, root, "tx_messages")).filter(F.col("status") == "ok")
+    t = ingest.triage_transactions(read_topic_table(spark, root, "tx_messages")).filter(F.col("status") == "ok")
     return t.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.min("amount_pln"), F.lit(0.0)).alias("amount_min"),
@@ -125,7 +125,7 @@ def amount_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def label_counts(spark: SparkSession, root: str) -> DataFrame:
     """Decoded messages per non-null label, largest first, with rank."""
-    t = ingest.triage_transactions(read_table(spark, root, "tx_messages"))
+    t = ingest.triage_transactions(read_topic_table(spark, root, "tx_messages"))
     counts = (
         t.filter((F.col("status") == "ok") & F.col("injected_anomaly").isNotNull())
         .groupBy(F.col("injected_anomaly").alias("label"))
@@ -142,7 +142,7 @@ def feed_rate(spark: SparkSession, root: str) -> DataFrame:
     previous ok message of the same card (by partition, then offset) carries the
     same label is a continuation, not a new draw.
     """
-    raw = read_table(spark, root, "tx_messages")
+    raw = read_topic_table(spark, root, "tx_messages")
     t = ingest.triage_transactions(raw).join(raw.select("partition", "offset", "timestamp"), ["partition", "offset"])
     ok = t.filter(F.col("status") == "ok")
     w = Window.partitionBy("card_id").orderBy("partition", "offset")
@@ -172,7 +172,7 @@ def feed_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_quality_by_partition(spark: SparkSession, root: str) -> DataFrame:
     """Triage outcome counts and shares per topic partition and UTC day."""
-    raw = read_table(spark, root, "tx_messages")
+    raw = read_topic_table(spark, root, "tx_messages")
     t = ingest.triage_transactions(raw).join(raw.select("partition", "offset", "timestamp"), ["partition", "offset"])
     counts = t.groupBy("partition", F.to_date("timestamp").alias("day"), "status").agg(F.count(F.lit(1)).alias("count"))
     w = Window.partitionBy("partition", "day")

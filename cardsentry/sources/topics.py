@@ -159,3 +159,21 @@ def topic_stream_writer(messages: DataFrame, checkpoint: str, path: str | None =
     if not path:
         raise ValueError("a folder path or kafka_options is needed")
     return out.format("parquet").option("path", path)
+
+
+def spread(messages: DataFrame) -> DataFrame:
+    """Messages spread over every core when they arrive in fewer input splits than
+    cores (a topic dump in a few large files), so that decoding, which costs far
+    more per row than reading, runs on all of them. Input already split at least
+    that finely (any large topic) is left as it is, with no shuffle."""
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
+def read_topic_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A topic dump stored as a catalog table, spread for decoding (see :func:`spread`)."""
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
