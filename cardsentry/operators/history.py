@@ -72,43 +72,60 @@ def _hot_cards(base: DataFrame, cfg: HistoryConfig) -> DataFrame:
     )
 
 
+def rows_before_segments(rows: DataFrame, cols: Sequence[str], rows_back: int) -> DataFrame:
+    """For every ``(card_id, seg)`` of ``rows``, copies of the card's last ``rows_back``
+    rows before that segment in card order, labelled with that segment.
+
+    Each segment contributes its own last ``rows_back`` rows to one small array per
+    segment; a segment then takes the arrays of the ``rows_back`` segments before it
+    (each holds at least one row, so that many are enough) and keeps the newest
+    ``rows_back`` rows. ``cols`` must include the card-order columns.
+    """
+    w_desc = Window.partitionBy("card_id", "seg").orderBy(*[F.col(c).desc() for c in ORDER_KEY])
+    row = F.struct(*[F.col(c) for c in cols])
+    segs = (
+        rows.withColumn("_rn_desc", F.row_number().over(w_desc))
+        .groupBy("card_id", "seg")
+        .agg(F.collect_list(F.when(F.col("_rn_desc") <= rows_back, row)).alias("_tail"))
+    )
+    w_seg = Window.partitionBy("card_id").orderBy("seg")
+    prior = segs.select(
+        "card_id", "seg", F.flatten(F.collect_list("_tail").over(w_seg.rowsBetween(-max(rows_back, 1), -1))).alias("_p")
+    )
+    sort_key = F.struct(*[F.col(c) for c in ORDER_KEY])
+    return (
+        prior.select("card_id", "seg", F.explode("_p").alias("g"))
+        .select("card_id", "seg", "g.*")
+        .withColumn("_rk", F.row_number().over(Window.partitionBy("card_id", "seg").orderBy(sort_key.desc())))
+        .filter(F.col("_rk") <= rows_back)
+        .drop("_rk")
+    )
+
+
 def _ghost_rows(hot_rows: DataFrame, cfg: HistoryConfig) -> tuple[DataFrame, DataFrame]:
     """Look-back copies for each hot segment, and the regions of earlier segments."""
     rows_back = cfg.rules.history_rows
     window_ms = cfg.rules.window_ms
     rows = hot_rows.repartition("card_id", "seg").dropDuplicates(["card_id", "seg", *ROW_KEY])
-    w_desc = Window.partitionBy("card_id", "seg").orderBy(*[F.col(c).desc() for c in ORDER_KEY])
-    ghost_struct = F.struct(*[F.col(c) for c in _GHOST_COLS if c != "seg" and c != "card_id"])
-    ranked = rows.withColumn("_rn_desc", F.row_number().over(w_desc))
-    segs = ranked.groupBy("card_id", "seg").agg(
-        F.collect_list(F.when(F.col("_rn_desc") <= rows_back, ghost_struct)).alias("_tail"),
+    segs = rows.groupBy("card_id", "seg").agg(
         F.collect_set(F.when(F.col("region") != UNKNOWN_REGION, F.col("region"))).alias("_regions"),
     )
     w_seg = Window.partitionBy("card_id").orderBy("seg")
-    prior_tail = F.flatten(F.collect_list("_tail").over(w_seg.rowsBetween(-max(rows_back, 1), -1)))
     seg_info = segs.select(
         "card_id",
         "seg",
         F.array_distinct(
             F.flatten(F.collect_list("_regions").over(w_seg.rowsBetween(Window.unboundedPreceding, -1)))
         ).alias("prior_regions"),
-        prior_tail.alias("_prior_tail"),
-    )
-    # the last `rows_back` rows before the segment: sort the collected tails by card order
-    sort_key = F.struct(*[F.col(c) for c in ORDER_KEY])
-    tail_ghosts = (
-        seg_info.select("card_id", "seg", F.explode("_prior_tail").alias("g"))
-        .select("card_id", "seg", "g.*")
-        .withColumn("_rk", F.row_number().over(Window.partitionBy("card_id", "seg").orderBy(sort_key.desc())))
-        .filter(F.col("_rk") <= rows_back)
-        .drop("_rk")
     )
+    # the last `rows_back` rows before the segment
+    tail_ghosts = rows_before_segments(rows, [c for c in _GHOST_COLS if c not in ("card_id", "seg")], rows_back)
     # every row in the last window_ms before the next segment starts
     minute_ghosts = rows.filter(
         F.col("ts_ms") >= (F.col("seg") + 1) * F.col("seg_ms") - F.lit(window_ms)
     ).select(*[F.col(c) for c in _GHOST_COLS if c != "seg"], (F.col("seg") + 1).alias("seg"))
     ghosts = tail_ghosts.select(*_GHOST_COLS).unionByName(minute_ghosts.select(*_GHOST_COLS))
-    return ghosts, seg_info.select("card_id", "seg", "prior_regions")
+    return ghosts, seg_info
 
 
 def card_history(

@@ -16,7 +16,7 @@ from cardsentry.functions.geo import region_boxes
 from cardsentry.functions.lookups import kind_position
 from cardsentry.operators import rules
 from cardsentry.operators.alerts import alert_records
-from cardsentry.operators.history import ROW_KEY, card_history, card_rows
+from cardsentry.operators.history import ROW_KEY, card_history, card_rows, rows_before_segments
 from cardsentry.session import work_path
 from cardsentry.sources.tables import read_table
 
@@ -119,12 +119,20 @@ def relative_frequency_alerts(spark: SparkSession, root: str, cfg: DetectionConf
     in card order.
     """
     cfg = cfg or DetectionConfig()
-    h = history(spark, root, history_cfg)
-    w = Window.partitionBy("card_id").orderBy("ts_ms", "src_offset", "src_partition").rowsBetween(
+    h = history(spark, root, history_cfg).withColumn("_ghost", F.lit(False))
+    # rows of a card cut into time segments see the rows before their segment as read-only copies
+    cols = ["ts_ms", "src_offset", "src_partition", "count_60s"]
+    before = rows_before_segments(h.filter(F.col("seg") != 0), cols, cfg.history_rows).withColumn(
+        "_ghost", F.lit(True)
+    )
+    rows = h.unionByName(before, allowMissingColumns=True)
+    w = Window.partitionBy("card_id", "seg").orderBy("ts_ms", "src_offset", "src_partition").rowsBetween(
         -cfg.history_rows, -1
     )
-    feats = h.withColumn("baseline", F.avg("count_60s").over(w)).withColumn(
-        "n_baseline", F.count(F.lit(1)).over(w)
+    feats = (
+        rows.withColumn("baseline", F.avg("count_60s").over(w))
+        .withColumn("n_baseline", F.count(F.lit(1)).over(w))
+        .filter(~F.col("_ghost"))
     )
     hits = rules.relative_frequency(feats, cfg)
     return hits.select("src_partition", "src_offset", "card_id", "count_60s", "baseline", "severity")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsentry.operators import checks, contract, ingest
+from cardsentry.operators import checks, contract, ingest, sequence
 from cardsentry.operators.history import ROW_KEY
 from cardsentry.session import new_run_path
 from cardsentry.sources.tables import read_table
@@ -135,7 +135,7 @@ def label_counts(spark: SparkSession, root: str) -> DataFrame:
     return counts.select("label", "n", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def feed_rate(spark: SparkSession, root: str) -> DataFrame:
+def feed_rate(spark: SparkSession, root: str, segments: sequence.SegmentConfig | None = None) -> DataFrame:
     """Messages per second, errors and labelled share over the topic's time span.
 
     ``draws`` counts a burst once: an ok message labelled ``high_frequency`` whose
@@ -144,12 +144,14 @@ def feed_rate(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = read_topic_table(spark, root, "tx_messages")
     t = ingest.triage_transactions(raw).join(raw.select("partition", "offset", "timestamp"), ["partition", "offset"])
-    ok = t.filter(F.col("status") == "ok")
-    w = Window.partitionBy("card_id").orderBy("partition", "offset")
-    cont = ok.select(
-        ((F.col("injected_anomaly") == "high_frequency")
-         & (F.lag("injected_anomaly").over(w) == "high_frequency")).alias("_cont")
-    ).agg(F.count_if(F.col("_cont")).alias("continuations"))
+    ok = t.filter(F.col("status") == "ok").select(
+        "card_id", "injected_anomaly", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset")
+    )
+    ok = sequence.previous_value(sequence.with_arrival_segments(ok, cfg=segments), "injected_anomaly", "_prev_label")
+    cont = ok.agg(
+        F.count_if((F.col("injected_anomaly") == "high_frequency") & (F.col("_prev_label") == "high_frequency"))
+        .alias("continuations")
+    )
     totals = t.agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("status") != "ok").alias("errors"),
@@ -218,14 +220,12 @@ def inspect_transaction_feed(
     return spark.read.parquet(f"{out_path}/messages")
 
 
-def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+def late_arrival_report(spark: SparkSession, root: str, segments: sequence.SegmentConfig | None = None) -> DataFrame:
     """Cards with rows that arrived after a newer row of the same card, and by how much."""
-    tx = read_table(spark, root, "card_txns").dropDuplicates(ROW_KEY)
-    w = Window.partitionBy("card_id").orderBy("src_partition", "src_offset").rowsBetween(
-        Window.unboundedPreceding, -1
+    tx = read_table(spark, root, "card_txns").dropDuplicates(ROW_KEY).select(
+        "card_id", "src_partition", "src_offset", F.unix_millis("timestamp").alias("ts_ms")
     )
-    ts = F.unix_millis("timestamp")
-    marked = tx.select("card_id", ts.alias("ts_ms"), F.max(ts).over(w).alias("_prior_max"))
+    marked = sequence.prior_max(sequence.with_arrival_segments(tx, cfg=segments), F.col("ts_ms"), "_prior_max")
     lateness = F.when(F.col("ts_ms") < F.col("_prior_max"), F.col("_prior_max") - F.col("ts_ms"))
     per_card = marked.groupBy("card_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
