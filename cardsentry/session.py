@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,7 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
     Jobs write their intermediate tables and stream checkpoints under it, since it
-    is the one folder every executor of the cluster can reach.
+    is the one folder every executor of the cluster can reach. A local-mode session
+    without one gets a fresh temporary folder; a cluster session must name one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
@@ -43,6 +45,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         if jdir.isDefined():
             root = jdir.get()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # one JVM runs every task, so a fresh folder on this machine is shared by all of them
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardsentry-"))
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     if not root:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
