@@ -5,6 +5,7 @@ import os
 import pytest
 
 from cardsentry.plans import archive as A
+from cardsentry.plans import streams
 from cardsentry.plans.sql import sql_text
 
 from helpers import duck, same_rows
@@ -28,6 +29,7 @@ JOBS = {
     "alerts_by_home_region": A.alerts_by_home_region,
     "kind_by_severity_band": A.kind_by_severity_band,
     "alert_details_compact": A.alert_details_compact,
+    "refresh_archive_reports": streams.refresh_archive_reports,
 }
 
 
