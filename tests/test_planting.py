@@ -173,6 +173,8 @@ def test_choice_ignores_partitioning(spark, sf001):
 
 
 def test_recall_counting_on_made_up_rows(spark):
+    # made-up planted rows and alerts for the test: a hit, a miss under another kind, a burst
+    # with one alerted copy, an unalerted case and an alert on an unplanted row
     planted = spark.createDataFrame(
         [
             (0, 1, 0, "large_amount"),
