@@ -6,6 +6,7 @@ Each function takes a session and a catalog folder (see
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -229,3 +230,41 @@ def confusion(rows: DataFrame, hits: DataFrame) -> DataFrame:
         F.try_divide(tp.cast("double"), tp + fpc).alias("precision"),
         F.try_divide(tp.cast("double"), tp + fn).alias("recall"),
     ).orderBy(kind_position(F.col("anomaly_kind")))
+
+
+# Alternative thresholds the sweep tries for each rule parameter (the defaults included).
+SWEEP = {
+    ("large_amount", "z_threshold"): (2.0, 2.5, 3.0, 3.5, 4.0, 5.0),
+    ("high_frequency", "max_count"): (5.0, 8.0, 10.0, 12.0, 15.0, 20.0),
+    ("limit_exhaustion", "limit_ratio"): (0.8, 0.9, 0.95, 0.99),
+    ("structuring", "margin"): (10.0, 25.0, 50.0, 100.0),
+    ("impossible_travel", "max_kmh"): (500.0, 900.0, 1500.0, 3000.0),
+}
+
+
+def rule_threshold_sweep(spark: SparkSession, root: str, cfg: DetectionConfig | None = None,
+                         history_cfg: HistoryConfig | None = None) -> DataFrame:
+    """How many rows each rule would flag at alternative values of its main threshold,
+    and how many of them carry that rule's label, to tune thresholds on one's own data.
+
+    Every other parameter keeps its configured value. All variants are conditional
+    counts in one aggregation over the history features, so the sweep costs one
+    detection pass however many values it tries.
+    """
+    base = cfg or DetectionConfig()
+    h = history(spark, root, history_cfg)
+    counts = []
+    keys = []
+    for (kind, param), values in SWEEP.items():
+        for value in values:
+            variant = replace(base, **{param: int(value) if param == "max_count" else value})
+            hit, _ = rules.RULES[kind](variant)
+            labelled = hit & (F.col("injected_anomaly") == F.lit(kind))
+            i = len(keys)
+            keys.append((kind, param, float(value)))
+            counts += [F.count_if(hit).alias(f"_n{i}"), F.count_if(labelled).alias(f"_l{i}")]
+    totals = h.agg(*counts, F.count_if(F.col("injected_anomaly").isNotNull()).alias("_labelled"))
+    stack = ", ".join(f"'{k}', '{p}', cast({v!r} as double), _n{i}, _l{i}" for i, (k, p, v) in enumerate(keys))
+    return totals.selectExpr(
+        f"stack({len(keys)}, {stack}) as (anomaly_kind, parameter, value, alerts, labelled_alerts)"
+    )

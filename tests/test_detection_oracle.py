@@ -41,3 +41,23 @@ def test_hot_card_segments_match(spark, sf001, con, name):
     expected = con.execute(sql_text(name)).df()
     split = HistoryConfig(hot_card_rows=50, segment_rows=20)
     same_rows(JOBS[name](spark, sf001, history_cfg=split), expected)
+
+
+def test_threshold_sweep_agrees_with_the_rules(spark, sf001):
+    from cardsentry.plans import detection
+
+    sweep = {(r.anomaly_kind, r.value): r for r in detection.rule_threshold_sweep(spark, sf001).collect()}
+    defaults = {
+        "large_amount": (3.0, detection.large_amount_alerts),
+        "high_frequency": (10.0, detection.high_frequency_alerts),
+        "limit_exhaustion": (0.95, detection.limit_exhaustion_alerts),
+        "structuring": (50.0, detection.structuring_alerts),
+        "impossible_travel": (900.0, detection.impossible_travel_alerts),
+    }
+    for kind, (value, job) in defaults.items():
+        assert sweep[(kind, value)].alerts == job(spark, sf001).count(), kind
+    for kind in defaults:
+        counts = [r.alerts for (k, v), r in sorted(sweep.items()) if k == kind]
+        # a wider structuring margin flags more rows; every other sweep tightens its rule
+        assert counts == (sorted(counts) if kind == "structuring" else sorted(counts, reverse=True)), kind
+        assert all(r.labelled_alerts <= r.alerts for (k, _), r in sweep.items() if k == kind)
