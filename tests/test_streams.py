@@ -245,3 +245,48 @@ def test_published_alerts_decode_back(spark, sf0001, scratch):
     want = complete.select("alert_id", "anomaly_kind", "severity", F.col("transaction.amount_pln").alias("tx_amount_pln"))
     assert want.count() > 0
     assert want.exceptAll(decoded).count() == 0
+
+
+def _message(card, ts, lat, lon, tx_id):
+    # made-up transaction payload for the test
+    return (
+        '{"transaction_id":"%s","card_id":"%s","user_id":"USER-000001","timestamp":"%s",'
+        '"location":{"lat":%s,"lon":%s},"amount_pln":12.5,"remaining_limit_pln":900.0,"merchant":"Shop"}'
+        % (tx_id, card, ts.strftime("%Y-%m-%dT%H:%M:%S.%fZ"), lat, lon)
+    )
+
+
+def test_state_expiry_forgets_idle_cards(spark, sf0001, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    t0 = dt.datetime(2026, 3, 5, 8, 0, tzinfo=dt.timezone.utc)
+    warsaw, tokyo = (52.2, 21.0), (35.7, 139.7)
+    # card A pays in Poland, other cards move the arrival clock on by hours, then A pays in Tokyo
+    feed = [
+        ("CARD-00000A", 0, warsaw),
+        ("CARD-00000B", 2, warsaw),
+        ("CARD-00000C", 5, warsaw),
+        ("CARD-00000D", 6, warsaw),
+        ("CARD-00000A", 7, tokyo),
+    ]
+    cat = f"{scratch}/cat"
+    os.makedirs(f"{cat}/tx_messages.parquet")
+    shutil.copy(table_path(sf0001, "region_boxes"), table_path(cat, "region_boxes"))
+    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("partition", pa.int32()),
+                        ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC"))])
+    for i, (card, hours, (lat, lon)) in enumerate(feed):
+        ts = t0 + dt.timedelta(hours=hours)
+        value = _message(card, ts, lat, lon, f"00000000-0000-4000-8000-00000000000{i}").encode()
+        table = pa.table([[card.encode()], [value], [0], [i], [ts]], schema=schema)
+        pq.write_table(table, f"{cat}/tx_messages.parquet/part-{i}.parquet")
+
+    plain = streams.detect_transaction_stream(spark, cat, out_path=f"{scratch}/plain", max_files_per_trigger=1)
+    expiring = streams.detect_stream_with_state_expiry(
+        spark, cat, state_timeout="1 hour", out_path=f"{scratch}/expiring", max_files_per_trigger=1
+    )
+    assert [r.anomaly_kind for r in plain.filter(F.col("offset") == 4).collect()] == ["new_geography"]
+    assert expiring.filter(F.col("offset") == 4).count() == 0
+    kept = spark.read.format("statestore").load(f"{scratch}/expiring/checkpoint").count()
+    assert kept < spark.read.format("statestore").load(f"{scratch}/plain/checkpoint").count()
