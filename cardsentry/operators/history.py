@@ -175,10 +175,7 @@ def card_history(
     feats = parts.select(
         "*",
         F.count(F.lit(1)).over(prev).cast("int").alias("n_prev"),
-        F.avg(amount).over(prev).alias("_mean"),
-        F.stddev_pop(amount).over(prev).alias("_std"),
-        F.min(amount).over(prev).alias("_min"),
-        F.max(amount).over(prev).alias("_max"),
+        F.collect_list(amount).over(prev).alias("_amounts"),
         F.count(F.lit(1)).over(w_ts.rangeBetween(-rules.window_ms, 0)).alias("_in_range"),
         F.count(F.lit(1)).over(w_ts.rangeBetween(Window.unboundedPreceding, 0)).alias("_le_ts"),
         F.row_number().over(w).alias("_rn"),
@@ -191,13 +188,8 @@ def card_history(
     km = haversine_km(F.col("_prev_lat"), F.col("_prev_lon"), F.col("lat"), F.col("lon"))
     out = (
         feats.filter(~F.col("_ghost"))
-        .withColumn("mean_prev", F.when(F.col("n_prev") > 0, F.col("_mean")))
-        .withColumn(
-            "std_prev",
-            F.when(F.col("n_prev") == 0, F.lit(None).cast("double"))
-            .when(F.col("_min") == F.col("_max"), F.lit(0.0))
-            .otherwise(F.col("_std")),
-        )
+        .withColumn("mean_prev", mean_of(F.col("_amounts")))
+        .withColumn("std_prev", deviation_of(F.col("_amounts"), F.col("mean_prev")))
         .withColumn("count_60s", F.col("_in_range") - (F.col("_le_ts") - F.col("_rn")))
         .withColumn("delta_ms", delta)
         .withColumn("km", km)
@@ -212,6 +204,29 @@ def card_history(
     return out.drop(*[c for c in drop if c in out.columns])
 
 
+def mean_of(values: Column) -> Column:
+    """Mean of an array of amounts, summed in order from 0.0; null when empty."""
+    n = F.size(values)
+    return F.when(n > 0, F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / n)
+
+
+def deviation_of(values: Column, mean: Column) -> Column:
+    """Population deviation of an array of amounts, two-pass: the squared differences
+    from ``mean`` summed in order. Exactly 0 when all values are equal; null when empty.
+
+    The two passes give the same bits as a plain loop over the values, where a
+    one-pass running variance can land a rounding step away and flip a rule sitting
+    exactly on its threshold.
+    """
+    n = F.size(values)
+    squares = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    return (
+        F.when(n == 0, F.lit(None).cast("double"))
+        .when(F.array_min(values) == F.array_max(values), F.lit(0.0))
+        .otherwise(F.sqrt(squares / n))
+    )
+
+
 def card_rows(tx: DataFrame, boxes: Sequence[Box] | None = None) -> DataFrame:
     """Distinct rows of ``tx`` (whole-row repeats once) with ``ts_ms`` and ``region``."""
     return with_card_order_columns(tx.dropDuplicates(ROW_KEY), boxes)
