@@ -175,7 +175,9 @@ def card_history(
     feats = parts.select(
         "*",
         F.count(F.lit(1)).over(prev).cast("int").alias("n_prev"),
-        F.collect_list(amount).over(prev).alias("_amounts"),
+        # a sliding frame re-sums its rows in order from 0.0, so this mean is exact
+        F.avg(amount).over(prev).alias("_mean"),
+        *[F.lag(amount, k).over(w).alias(f"_a{k}") for k in range(rules.history_rows, 0, -1)],
         F.count(F.lit(1)).over(w_ts.rangeBetween(-rules.window_ms, 0)).alias("_in_range"),
         F.count(F.lit(1)).over(w_ts.rangeBetween(Window.unboundedPreceding, 0)).alias("_le_ts"),
         F.row_number().over(w).alias("_rn"),
@@ -184,12 +186,14 @@ def card_history(
         prev_lon.alias("_prev_lon"),
         seen_before.alias("_seen"),
     )
+    # the previous amounts, oldest first (null where the card has fewer rows before)
+    previous = [F.col(f"_a{k}") for k in range(rules.history_rows, 0, -1)]
     delta = F.col("ts_ms") - F.col("prev_ts_ms")
     km = haversine_km(F.col("_prev_lat"), F.col("_prev_lon"), F.col("lat"), F.col("lon"))
     out = (
         feats.filter(~F.col("_ghost"))
-        .withColumn("mean_prev", mean_of(F.col("_amounts")))
-        .withColumn("std_prev", deviation_of(F.col("_amounts"), F.col("mean_prev")))
+        .withColumn("mean_prev", F.when(F.col("n_prev") > 0, F.col("_mean")))
+        .withColumn("std_prev", deviation_of(previous, F.col("_mean")))
         .withColumn("count_60s", F.col("_in_range") - (F.col("_le_ts") - F.col("_rn")))
         .withColumn("delta_ms", delta)
         .withColumn("km", km)
@@ -204,25 +208,23 @@ def card_history(
     return out.drop(*[c for c in drop if c in out.columns])
 
 
-def mean_of(values: Column) -> Column:
-    """Mean of an array of amounts, summed in order from 0.0; null when empty."""
-    n = F.size(values)
-    return F.when(n > 0, F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / n)
+def deviation_of(values: Sequence[Column], mean: Column) -> Column:
+    """Population deviation of the non-null amounts, two-pass: squared differences from
+    their ``mean`` (a column, not an expression to repeat) summed in order. Exactly 0
+    when all are equal; null when none.
 
-
-def deviation_of(values: Column, mean: Column) -> Column:
-    """Population deviation of an array of amounts, two-pass: the squared differences
-    from ``mean`` summed in order. Exactly 0 when all values are equal; null when empty.
-
-    The two passes give the same bits as a plain loop over the values, where a
-    one-pass running variance can land a rounding step away and flip a rule sitting
-    exactly on its threshold.
+    Summing in order from 0.0 gives the same bits as a plain loop over the amounts,
+    where a one-pass running variance can land a rounding step away and flip a rule
+    sitting exactly on its threshold. Written as column arithmetic over lagged
+    amounts, it stays in generated code.
     """
-    n = F.size(values)
-    squares = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    n = sum((F.when(v.isNotNull(), 1).otherwise(0) for v in values), F.lit(0))
+    squares = F.lit(0.0)
+    for v in values:
+        squares = squares + F.coalesce((v - mean) * (v - mean), F.lit(0.0))
     return (
         F.when(n == 0, F.lit(None).cast("double"))
-        .when(F.array_min(values) == F.array_max(values), F.lit(0.0))
+        .when(F.least(*values) == F.greatest(*values), F.lit(0.0))
         .otherwise(F.sqrt(squares / n))
     )
 
