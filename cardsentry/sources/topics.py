@@ -8,6 +8,7 @@ columns and are read with the file source, batch or streaming.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,7 +59,14 @@ def read_topic_stream(
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    # a dump held in fewer files than cores would decode in that many tasks per micro-batch
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        files = len(spark.read.schema(MESSAGE_SCHEMA).parquet(path).inputFiles())
+    except AnalysisException:
+        files = 0
+    return stream.repartition(cores) if 0 < files < cores else stream
 
 
 def wire_time(ts: Column) -> Column:
