@@ -107,16 +107,19 @@ def _ghost_rows(hot_rows: DataFrame, cfg: HistoryConfig) -> tuple[DataFrame, Dat
     rows_back = cfg.rules.history_rows
     window_ms = cfg.rules.window_ms
     rows = hot_rows.repartition("card_id", "seg").dropDuplicates(["card_id", "seg", *ROW_KEY])
-    segs = rows.groupBy("card_id", "seg").agg(
-        F.collect_set(F.when(F.col("region") != UNKNOWN_REGION, F.col("region"))).alias("_regions"),
+    # regions seen before a segment = known regions first seen in an earlier segment; one row
+    # per (segment, region the card knows), so linear in the segments of a card
+    first_seen = (
+        rows.filter(F.col("region") != UNKNOWN_REGION)
+        .groupBy("card_id", "region")
+        .agg(F.min("seg").alias("_first_seg"))
     )
-    w_seg = Window.partitionBy("card_id").orderBy("seg")
-    seg_info = segs.select(
-        "card_id",
-        "seg",
-        F.array_distinct(
-            F.flatten(F.collect_list("_regions").over(w_seg.rowsBetween(Window.unboundedPreceding, -1)))
-        ).alias("prior_regions"),
+    seg_info = (
+        rows.select("card_id", "seg")
+        .distinct()
+        .join(first_seen, "card_id", "left")
+        .groupBy("card_id", "seg")
+        .agg(F.collect_set(F.when(F.col("_first_seg") < F.col("seg"), F.col("region"))).alias("prior_regions"))
     )
     # the last `rows_back` rows before the segment
     tail_ghosts = rows_before_segments(rows, [c for c in _GHOST_COLS if c not in ("card_id", "seg")], rows_back)
