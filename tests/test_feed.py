@@ -10,7 +10,7 @@ from cardsentry.plans import feed
 from cardsentry.plans.sql import sql_text
 
 from helpers import duck, same_rows
-from test_ingest import strict_tx_ok, triage_status
+from test_ingest import triage_status
 
 SQL_JOBS = {
     "check_transaction_fields": feed.check_transaction_fields,
