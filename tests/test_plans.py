@@ -46,3 +46,14 @@ def test_decoders_parse_each_payload_once(spark, sf0001):
         filters = [line for line in plan.splitlines() if line.lstrip(" +-:").startswith("Filter")]
         assert all("parseJson" not in line for line in filters)
         assert "Exchange" not in _executed(df)
+
+
+def test_spread_only_reshuffles_input_with_fewer_splits_than_cores(spark):
+    from cardsentry.sources.topics import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(1000).coalesce(1)
+    many = spark.range(0, 1000, 1, cores * 2)
+    assert spread(few).rdd.getNumPartitions() == cores
+    assert "Exchange" in _executed(spread(few))
+    assert spread(many) is many
