@@ -7,8 +7,8 @@ found there up in the long ones by binary search.
 Around it, Spark brings together every two documents that can be similar enough. If two sets are that
 similar, then their first quarters, in any common order of all shingles, share one. Shingles that
 many documents hold come last in that order. Each shingle has a meeting place, named after one set
-that holds it, so near copies meet in few places; a place with very many documents is dealt out
-in blocks. Equal sets count as one from the start.
+that holds it, so near copies meet in few places. Sizes and small bitmaps of the sets rule out most
+chance meetings before any text is moved. A place with very many documents is dealt out in blocks. Equal sets count as one from the start.
 
 Documents without words have an empty set and are linked with nothing. Null texts, repeated rows
 and empty tables need no special care; further columns are ignored.
@@ -39,6 +39,8 @@ FREQUENT_ONE_IN = 256
 FREQUENT_LIMIT = 1 << 19
 #: Documents and shingles that one task compares at a time.
 BLOCK_DOCS, BLOCK_SHINGLES = 2000, 1 << 21
+#: Bits of a set's parity bitmap.
+BITMAP_BITS = 2048
 
 
 def least_overlap(size: int | np.ndarray) -> int | np.ndarray:
@@ -108,6 +110,28 @@ def linked(sets: list[np.ndarray], queries: np.ndarray | None = None) -> tuple[l
     return links, root
 
 
+def parity_bitmap(shingles: np.ndarray) -> bytes:
+    """For each bit, whether an odd number of shingles fall on it. Two bitmaps differ in at most as many bits
+    as shingles are in only one of the sets."""
+    counts = np.bincount((shingles % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
+
+def _possible(table: pa.Table) -> pa.Table:
+    """The members of a meeting place that sizes and bitmaps leave a possible partner there."""
+    sizes = table.column("n").to_numpy()
+    bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(sizes), -1)
+    keep = np.zeros(len(sizes), bool)
+    for i in range(len(sizes)):
+        if not keep[i]:
+            differ = np.bitwise_count(bits ^ bits[i]).sum(axis=1, dtype=np.int64)
+            near = (100 + PERCENT) * differ <= (100 - PERCENT) * (sizes + sizes[i])
+            near[i] = False
+            keep |= near
+            keep[i] = near.any()
+    return table.select(["place", "doc_id", "pivot", "blocks"]).filter(pa.array(keep))
+
+
 # --- bringing documents together ------------------------------------------------------------------
 
 
@@ -122,14 +146,15 @@ def _sets_and_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         often = np.flatnonzero(count >= max(8, len(sets) // FREQUENT_ONE_IN))
         return rows(token=token[often].view(np.int64), n=count[often], key=owner[first[often]])
 
-    def rows(doc_id=None, token=None, n=(), key=()) -> pa.RecordBatch:
-        filled = lambda x: pa.nulls(len(n), pa.int64()) if x is None else pa.array(x, pa.int64())
-        return pa.RecordBatch.from_arrays([filled(x) for x in (doc_id, token, n, key)], ["doc_id", "token", "n", "key"])
+    def rows(doc_id=None, token=None, n=(), key=(), bits=None) -> pa.RecordBatch:
+        filled = lambda x, kind=pa.int64(): pa.nulls(len(n), kind) if x is None else pa.array(x, kind)
+        columns = [*map(filled, (doc_id, token, n, key)), filled(bits, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "token", "n", "key", "bits"])
 
     for batch in batches:
         own = [shingle_set(t) for t in batch.column("text").to_pylist()]
         own_keys = [set_key(s) for s in own]
-        yield rows(doc_id=batch.column("doc_id"), n=[len(s) for s in own], key=own_keys)
+        yield rows(doc_id=batch.column("doc_id"), n=[len(s) for s in own], key=own_keys, bits=[*map(parity_bitmap, own)])
         sets += own
         keys += own_keys
         if len(sets) >= CHUNK_DOCS:
@@ -222,8 +247,8 @@ def similar_components(docs: DataFrame) -> DataFrame:
     smallest doc_id."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    known = saved(docs.mapInArrow(_sets_and_frequent, "doc_id long, token long, n long, key long"))
-    sets = known.where("token is null").select("doc_id", "n", "key")
+    known = saved(docs.mapInArrow(_sets_and_frequent, "doc_id long, token long, n long, key long, bits binary"))
+    sets = known.where("token is null").select("doc_id", "n", "key", "bits")
     top = (
         known.where("token is not null").groupBy("token").agg(F.sum("n").alias("n"), F.min("key").alias("key"))
         .orderBy(F.desc("n"), "token").limit(FREQUENT_LIMIT).toPandas()
@@ -262,13 +287,15 @@ def _split_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _join_at_places(docs: DataFrame, sets: DataFrame, meetings: DataFrame) -> DataFrame:
-    one = sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
+    one = sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits"))
     members = meetings.join(one, "key")
     size = members.groupBy("place").agg(F.count("*").alias("m"), F.sum("n").alias("s"), F.min("doc_id").alias("pivot"))
     blocks = F.greatest(F.ceil(F.col("m") / BLOCK_DOCS), F.ceil(F.col("s") / BLOCK_SHINGLES)).cast("int")
-    members = saved(
-        members.select("place", "doc_id").join(size.where("m > 1").select("place", "pivot", blocks.alias("blocks")), "place")
-    )
+    members = members.join(size.where("m > 1").select("place", "pivot", blocks.alias("blocks")), "place")
+    members = members.select("place", "doc_id", "pivot", "blocks", "n", "bits")
+    alone = members.where("blocks = 1").groupBy("place")
+    alone = alone.applyInArrow(_possible, "place long, doc_id long, pivot long, blocks int")
+    members = saved(alone.union(members.where("blocks > 1").drop("n", "bits")))
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
     is_pivot = (F.col("doc_id") == F.col("pivot")) & (F.col("blocks") > 1)
     every = F.sequence(F.lit(0), F.col("blocks") - 1)

@@ -32,7 +32,7 @@ MARKER = "▁"
 #: What a character without a piece scores below the lowest piece.
 UNKNOWN_PENALTY = 10.0
 #: Bytes of distinct runs that are encoded at a time.
-BATCH_BYTES = 1 << 19
+BATCH_BYTES = 1 << 18
 _RUN = re.compile(" *[^ ]+| +")
 
 
