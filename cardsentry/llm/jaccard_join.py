@@ -39,7 +39,7 @@ FREQUENT_ONE_IN = 256
 FREQUENT_LIMIT = 1 << 19
 #: Documents and shingles that one task compares at a time.
 BLOCK_DOCS, BLOCK_SHINGLES = 2000, 1 << 21
-#: Bits of a set's parity bitmap.
+#: Bits of a small set's parity bitmap; larger sets have about one bit for each shingle.
 BITMAP_BITS = 2048
 
 
@@ -112,23 +112,35 @@ def linked(sets: list[np.ndarray], queries: np.ndarray | None = None) -> tuple[l
 
 def parity_bitmap(shingles: np.ndarray) -> bytes:
     """For each bit, whether an odd number of shingles fall on it. Two bitmaps differ in at most as many bits
-    as shingles are in only one of the sets."""
-    counts = np.bincount((shingles % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS)
+    as shingles are in only one of the sets. Its size is a power of two."""
+    bits = max(BITMAP_BITS, 1 << len(shingles).bit_length())
+    counts = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(bool)).tobytes()
 
 
+def _folded(bitmaps: np.ndarray, length: int) -> np.ndarray:
+    """The bitmaps that the same sets have at a smaller length."""
+    while bitmaps.shape[-1] > length:
+        bitmaps = bitmaps[..., : bitmaps.shape[-1] // 2] ^ bitmaps[..., bitmaps.shape[-1] // 2 :]
+    return bitmaps
+
+
 def _possible(table: pa.Table) -> pa.Table:
     """The members of a meeting place that sizes and bitmaps leave a possible partner there."""
     sizes = table.column("n").to_numpy()
-    bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(sizes), -1)
+    bitmaps = [np.frombuffer(b, np.uint8) for b in table.column("bits").to_pylist()]
+    lengths = np.array([len(b) for b in bitmaps])
     keep = np.zeros(len(sizes), bool)
-    for i in range(len(sizes)):
-        if not keep[i]:
+    for length in np.unique(lengths):
+        # sets of similar size have bitmaps of the same length or of neighbouring ones
+        rows = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        bits = np.stack([_folded(bitmaps[i], length) for i in rows])
+        for i, row in enumerate(rows):
             differ = np.bitwise_count(bits ^ bits[i]).sum(axis=1, dtype=np.int64)
-            near = (100 + PERCENT) * differ <= (100 - PERCENT) * (sizes + sizes[i])
+            near = (100 + PERCENT) * differ <= (100 - PERCENT) * (sizes[rows] + sizes[row])
+            near &= 100 * np.minimum(sizes[rows], sizes[row]) >= PERCENT * np.maximum(sizes[rows], sizes[row])
             near[i] = False
-            keep |= near
-            keep[i] = near.any()
+            keep[rows[near]] = True
     return table.select(["place", "doc_id", "pivot", "blocks"]).filter(pa.array(keep))
 
 
