@@ -21,6 +21,8 @@ from cardsentry.config import KIND_NAMES
 from cardsentry.functions import jsonfields as J
 
 _TEXT_FIELDS = ("transaction_id", "user_id", "merchant")
+#: Quoted text that reads as a number; words such as NaN and type suffixes do not.
+_NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _NUM_FIELDS = ("amount_pln", "remaining_limit_pln")
 
 
@@ -35,7 +37,9 @@ def _lenient_text(v: Column, path: str) -> tuple[Column, Column]:
 def _lenient_number(v: Column, path: str) -> tuple[Column, Column]:
     """(ok, value): missing/null is 0.0, a quoted number is read, other text fails."""
     t = J.jtype(v, path)
-    quoted = J.as_string(v, path).try_cast("double")
+    text = J.as_string(v, path)
+    quoted = F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))
+    quoted = F.when(F.abs(quoted) < float("inf"), quoted)
     value = (
         F.when(J.is_absent_or_null(t), F.lit(0.0))
         .when(J.is_number(t), J.as_double(v, path))

@@ -293,13 +293,14 @@ def plant(chosen: DataFrame, seed: int, boxes: Sequence[Box], merchants: Mapping
     exprs = {}
     for col in changed:
         expr = None
-        for kind, cols in by_kind.items():
+        for name, cols in by_kind.items():
             if col in cols:
-                cond = F.col("_kind") == F.lit(kind)
+                cond = kind == F.lit(name)
                 expr = F.when(cond, cols[col]) if expr is None else expr.when(cond, cols[col])
         default = F.lit(None).cast("string") if col == "_planted" else F.col(col)
         exprs[col] = expr.otherwise(default)
     planted = rows.withColumns(exprs)
+    # a chosen row that could not be planted loses its own label too, so labels say what was planted
     return planted.withColumn(
-        "injected_anomaly", F.coalesce(F.col("_planted"), F.col("injected_anomaly"))
+        "injected_anomaly", F.when(kind.isNotNull(), F.col("_planted")).otherwise(F.col("injected_anomaly"))
     ).drop("_typical", "_visited", "_target", "_point")

@@ -195,8 +195,7 @@ def inspect_transaction_feed(
 
     Writes the shown rows, the ingest summary beside them, and then the committed
     offsets (the highest processed offset per partition) under ``out_path``; the
-    commit is written last, so a rerun after a failure starts from the last
-    complete commit.
+    commit is written last. A rerun with the same ``out_path`` replaces all three.
     """
     out_path = out_path or new_run_path(spark, "inspect_transaction_feed")
     t = _triaged_with_issues(spark, root)
@@ -214,9 +213,9 @@ def inspect_transaction_feed(
     )
     if not verbose:
         shown = shown.filter(F.col("tag") != "OK")
-    shown.write.parquet(f"{out_path}/messages")
-    summary_of(t, card, exact).write.parquet(f"{out_path}/summary")
-    t.groupBy("partition").agg(F.max("offset").alias("committed_offset")).write.parquet(f"{out_path}/commits")
+    shown.write.mode("overwrite").parquet(f"{out_path}/messages")
+    summary_of(t, card, exact).write.mode("overwrite").parquet(f"{out_path}/summary")
+    t.groupBy("partition").agg(F.max("offset").alias("committed_offset")).write.mode("overwrite").parquet(f"{out_path}/commits")
     return spark.read.parquet(f"{out_path}/messages")
 
 

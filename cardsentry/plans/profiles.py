@@ -9,7 +9,7 @@ does not need its rows gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsentry.config import UNKNOWN_REGION
@@ -94,12 +94,17 @@ def cards_per_user(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def portfolio_amounts(spark: SparkSession, root: str) -> DataFrame:
-    """Range and mean of typical amounts and limits; p50/p90 as ``sorted[floor(p * n)]``.
+def ranked(column: str, p: float, n: int) -> Column:
+    """``sorted[floor(p * n)]`` (zero-based) of a column with ``n`` values.
 
-    ``sorted[floor(p * n)]`` (zero-based) is the discrete percentile at
-    ``(floor(p * n) + 1) / n``, computed exactly once the row count is known.
+    It is the discrete percentile of every fraction above ``floor(p * n) / n`` up to one rank
+    more; the middle of that range is safe from rounding.
     """
+    return F.expr(f"percentile_disc({(int(p * n) + 0.5) / n!r}) WITHIN GROUP (ORDER BY {column})")
+
+
+def portfolio_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Range and mean of typical amounts and limits; p50/p90 as ``sorted[floor(p * n)]``."""
     fleet = _fleet(spark, root)
     n = fleet.count()
     stats = [
@@ -110,8 +115,7 @@ def portfolio_amounts(spark: SparkSession, root: str) -> DataFrame:
     ]
     if n > 0:
         for p, name in ((0.5, "typical_p50"), (0.9, "typical_p90")):
-            frac = (int(p * n) + 1) / n
-            stats.append(F.expr(f"percentile_disc({frac!r}) WITHIN GROUP (ORDER BY typical_amount_pln)").alias(name))
+            stats.append(ranked("typical_amount_pln", p, n).alias(name))
     else:
         stats += [F.lit(None).cast("double").alias("typical_p50"), F.lit(None).cast("double").alias("typical_p90")]
     stats += [

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsentry.config import DetectionConfig, HistoryConfig
 from cardsentry.plans.detection import alert_table
 from cardsentry.session import new_run_path
-from cardsentry.sources.tables import read_table, stream_source_path
+from cardsentry.sources.tables import is_complete, read_table, stream_source_path
 from cardsentry.sources.topics import encode_alerts, encode_transactions, topic_stream_writer, write_topic
 
 DEFAULT_RAISED_AT = "2026-03-16 00:00:00"
@@ -54,13 +54,15 @@ def publish_alerts(
 
     The alerts are first written to an outbox table; a checkpointed stream then
     publishes the outbox, so a publisher stopped halfway resumes where it stopped
-    and loses no alert. Null fields are left out of the JSON.
+    and loses no alert: a rerun with the same ``out_path`` keeps a complete outbox and
+    writes an incomplete one again. Null fields are left out of the JSON.
     """
     from cardsentry.plans.streams import run_stream
 
     out_path = out_path or new_run_path(spark, "publish_alerts")
     outbox = f"{out_path}/outbox"
-    alert_table(spark, root, raised_at, cfg, history_cfg).write.mode("errorifexists").parquet(outbox)
+    if not is_complete(spark, outbox):
+        alert_table(spark, root, raised_at, cfg, history_cfg).write.mode("overwrite").parquet(outbox)
     pending = spark.readStream.schema(spark.read.parquet(outbox).schema).parquet(stream_source_path(outbox))
     messages = encode_alerts(pending)
     writer = topic_stream_writer(messages, f"{out_path}/checkpoint", f"{out_path}/messages", kafka_options)

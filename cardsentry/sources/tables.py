@@ -35,6 +35,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to this folder to its end."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def stream_source_path(path: str) -> str:
     """A path the streaming file source accepts for a table stored either as one
     Parquet file or as a folder of files: a glob matching exactly that path."""

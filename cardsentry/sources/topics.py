@@ -70,7 +70,8 @@ def read_topic_stream(
 
 
 def wire_time(ts: Column) -> Column:
-    return F.date_format(ts, WIRE_TIME_FORMAT)
+    """The time as UTC text, whatever the session's time zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), WIRE_TIME_FORMAT)
 
 
 def encode_transactions(tx: DataFrame) -> DataFrame:

@@ -71,3 +71,10 @@ def test_portfolio_rule_on_small_fleet(spark, tmp_path):
     df.write.parquet(str(tmp_path / "card_fleet.parquet"))
     r = P.portfolio_amounts(spark, str(tmp_path)).collect()[0]
     assert (r.typical_p50, r.typical_p90) == (3.0, 4.0)
+
+
+def test_ranked_amounts_are_right_for_every_fleet_size(spark):
+    sizes = range(1, 201)
+    for p in (0.5, 0.9):
+        cells = [P.ranked(f"CASE WHEN id < {n} THEN id END", p, n) for n in sizes]
+        assert list(spark.range(200).agg(*cells).first()) == [int(p * n) for n in sizes]

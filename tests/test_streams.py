@@ -7,6 +7,7 @@ import math
 import os
 import shutil
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -263,7 +264,7 @@ def test_state_expiry_forgets_idle_cards(spark, sf0001, scratch):
 
     t0 = dt.datetime(2026, 3, 5, 8, 0, tzinfo=dt.timezone.utc)
     warsaw, tokyo = (52.2, 21.0), (35.7, 139.7)
-    # card A pays in Poland, other cards move the arrival clock on by hours, then A pays in Tokyo
+    # card A pays in Poland, then only other cards pay for some micro-batches, then A pays in Tokyo
     feed = [
         ("CARD-00000A", 0, warsaw),
         ("CARD-00000B", 2, warsaw),
@@ -284,9 +285,49 @@ def test_state_expiry_forgets_idle_cards(spark, sf0001, scratch):
 
     plain = streams.detect_transaction_stream(spark, cat, out_path=f"{scratch}/plain", max_files_per_trigger=1)
     expiring = streams.detect_stream_with_state_expiry(
-        spark, cat, state_timeout="1 hour", out_path=f"{scratch}/expiring", max_files_per_trigger=1
+        spark, cat, state_timeout="0.1 seconds", out_path=f"{scratch}/expiring", max_files_per_trigger=1
     )
     assert [r.anomaly_kind for r in plain.filter(F.col("offset") == 4).collect()] == ["new_geography"]
     assert expiring.filter(F.col("offset") == 4).count() == 0
     kept = spark.read.format("statestore").load(f"{scratch}/expiring/checkpoint").count()
     assert kept < spark.read.format("statestore").load(f"{scratch}/plain/checkpoint").count()
+
+
+def test_long_state_timeout_drops_no_message(spark, sf0001, scratch):
+    """One file for each topic partition, read one by one: their arrival times go back again and again."""
+    cat = f"{scratch}/cat"
+    os.makedirs(f"{cat}/tx_messages.parquet")
+    shutil.copy(table_path(sf0001, "region_boxes"), table_path(cat, "region_boxes"))
+    topic = pq.read_table(table_path(sf0001, "tx_messages"))
+    for p in range(6):
+        part = topic.filter(pc.equal(topic["partition"], p))
+        pq.write_table(part, f"{cat}/tx_messages.parquet/part-{p}.parquet")
+    plain = streams.detect_transaction_stream(spark, cat, out_path=f"{scratch}/plain", max_files_per_trigger=1)
+    expiring = streams.detect_stream_with_state_expiry(
+        spark, cat, state_timeout="2 hours", out_path=f"{scratch}/expiring", max_files_per_trigger=1
+    )
+    assert _alert_keys(expiring) == _alert_keys(plain)
+
+
+@pytest.mark.parametrize("card", ["CARD-990001", "no such card"])
+def test_filtered_monitor_covers_the_whole_topic(spark, sf0001, scratch, card):
+    cat = f"{scratch}/cat"
+    os.makedirs(f"{cat}/tx_messages.parquet")
+    topic = pq.read_table(table_path(sf0001, "tx_messages"))
+    for i in range(3):
+        pq.write_table(topic.slice(i * len(topic) // 3, len(topic) // 3 + 3 * (i == 2)), f"{cat}/tx_messages.parquet/part-{i}.parquet")
+    got = streams.monitor_transaction_feed(spark, cat, card=card, out_path=f"{scratch}/m", max_files_per_trigger=1)
+    got = {r.stat: r.value for r in got.collect()}
+    summary = feed.ingest_summary(spark, cat, card=card).collect()[0].asDict()
+    assert {k: got[k] for k in summary} == summary
+
+
+def test_rewritten_version_replaces_the_first(spark, scratch):
+    for version, value in ((1, 1), (2, 2), (2, 3)):
+        streams.write_version(spark.createDataFrame([(value,)], "value int"), f"{scratch}/t", version)
+    assert [r.value for r in streams.latest_version(spark, f"{scratch}/t", "value int").collect()] == [3]
+
+
+def test_publishing_again_keeps_the_outbox(spark, sf0001, scratch):
+    first = publish.publish_alerts(spark, sf0001, out_path=f"{scratch}/p").count()
+    assert publish.publish_alerts(spark, sf0001, out_path=f"{scratch}/p").count() == first
