@@ -1,8 +1,8 @@
 """Importance resampling: choose the documents whose text is most like trusted text.
 
-Two models count hashed words and word pairs: one over texts that labels call good, one over all
-documents. A document's log weight is the sum, over its words and pairs, of the log ratio of their
-frequencies under the two models. Adding Gumbel noise to the log weights and taking the k largest
+Two models count hashed words, word pairs and beginnings of words: one over texts that labels call good,
+one over all documents. A document's log weight is the sum, over these parts, of the log ratio of their
+frequencies under the two models; a part that few documents have says little, so its ratio stays near 1. Adding Gumbel noise to the log weights and taking the k largest
 draws k documents without replacement in proportion to their weights.
 
 The good texts are a bounded sample of the labelled rows; everything else covers all documents. The
@@ -26,13 +26,18 @@ from cardsentry.sources.tables import read_table
 BUCKETS = 1 << 18
 #: Good documents from which the target model is fitted, at most.
 TARGET_DOCS = 20_000
+#: Bytes that a beginning of a word has. Inflected and compound words share theirs.
+BEGINNINGS = (4, 6, 8)
+#: Occurrences, spread as in all documents, that the target model starts from.
+PRIOR = 30.0
 
 
 def ngram_buckets(text: str | None) -> np.ndarray:
-    """The buckets of a text's words and pairs of neighbours."""
-    words = word_hashes(text or "")
+    """The buckets of a text's words, pairs of neighbours and beginnings of words."""
+    text = text or ""
+    words = word_hashes(text)
     pairs = mix(words[:-1] * np.uint64(3) + words[1:])
-    return (np.concatenate([words, pairs]) % np.uint64(BUCKETS)).astype(np.int64)
+    return (np.concatenate([word_hashes(text, BEGINNINGS), pairs]) % np.uint64(BUCKETS)).astype(np.int64)
 
 
 def log_ratios(docs: DataFrame, good_ids: np.ndarray) -> np.ndarray:
@@ -50,12 +55,14 @@ def log_ratios(docs: DataFrame, good_ids: np.ndarray) -> np.ndarray:
         used = np.flatnonzero(counts[1])
         yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, counts[:, used])], ["bucket", "good", "every"])
 
-    total = np.ones((2, BUCKETS))
+    total = np.zeros((2, BUCKETS))
     parts = docs.select("doc_id", "text").mapInArrow(count, "bucket long, good long, every long")
     sums = parts.groupBy("bucket").agg(F.sum("good").alias("good"), F.sum("every").alias("every")).toPandas()
     total[:, sums["bucket"]] += sums[["good", "every"]].to_numpy().T
-    share = np.log(total / total.sum(axis=1, keepdims=True))
-    return share[0] - share[1] if len(good_ids) else np.zeros(BUCKETS)
+    if not total[0].any():
+        return np.zeros(BUCKETS)
+    good_share = total[0].sum() / total[1].sum()
+    return np.log((total[0] + PRIOR * good_share) / ((total[1] + PRIOR) * good_share))
 
 
 def importance_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:

@@ -9,6 +9,9 @@ rejects it. All tests are built-in column functions over the whole text.
 A null text counts as empty. No rule divides by zero: an empty text passes the ratio rules and is
 rejected by the base rule on word count. Rows that repeat are judged alike; further columns pass
 through untouched.
+
+Insults differ between languages, so beside a short English list there is a learned one: beginnings of words
+that labelled toxic documents have and others do not. Without labels this rule rejects nothing.
 """
 
 from __future__ import annotations
@@ -16,11 +19,14 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm.common import SPACE_CHARS, computed, documents, let, words
+from cardsentry.sources.tables import read_table
 
 SYMBOLS = "[#*$%&|<>]"
 #: Common insults; a text with several different ones is rejected.
@@ -81,6 +87,35 @@ def words_in_repeats(hashes: Column, width: int = 5) -> Column:
     return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(covered)
 
 
+def beginnings(word: Column) -> list[Column]:
+    """The first characters of a word, which its inflections and compounds share."""
+    return [F.substring(word, 1, n) for n in (4, 6, 8)]
+
+
+def toxic_beginnings(docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, max_terms: int = 1000) -> list[str]:
+    """Beginnings of words that are typical of toxic documents: in at least four of them and one in 200, and at
+    least 20 times as frequent among them as among the others.
+
+    They are learned from at most ``max_docs`` labelled documents; the ``max_terms`` most frequent ones count."""
+    known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    some = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
+    n_toxic, n_other = some.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") != 1)).first()
+    split = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("toxic", words(F.lower("text")).alias("w"))
+    found = F.array_distinct(F.flatten(F.transform("w", lambda w: F.array(*beginnings(w)))))
+    counts = split.select("toxic", F.explode(found).alias("term")).groupBy("term").agg(
+        F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") != 1).alias("other")
+    )
+    often = F.col("toxic") >= max(4.0, n_toxic / 200)
+    typical = F.col("toxic") * n_other > 20 * (F.col("other") + 0.5) * n_toxic
+    return [r.term for r in counts.where(often & typical).orderBy(F.desc("toxic"), "term").limit(max_terms).collect()]
+
+
+def toxic_words(terms: Sequence[str]) -> Rule:
+    """Rejects texts in which one word in a hundred begins with one of ``terms``."""
+    hits = F.filter(words(F.lower("text")), lambda w: reduce(or_, [b.isin(list(terms)) for b in beginnings(w)]))
+    return Rule("toxic words", 100 * F.size(hits) >= F.greatest(F.col("n_words"), F.lit(1)))
+
+
 def default_rules() -> list[Rule]:
     """Rules in the manner of published web-corpus filters, over a table that ``base_counts`` made."""
     text, n_words, word_chars = F.col("text"), F.col("n_words"), F.col("word_chars")
@@ -156,12 +191,20 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] | None = None, sample_r
     return counted.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(rejected_by(ordered).isNull()))
 
 
+def all_rules(docs: DataFrame, labels: DataFrame) -> list[Rule]:
+    """The default rules and the one on toxic words that ``labels`` teach."""
+    terms = toxic_beginnings(docs, labels)
+    return default_rules() + ([toxic_words(terms)] if terms else [])
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Base counts and verdict of every document."""
-    return judge_quality(documents(spark, root).select("doc_id", "text")).drop("text")
+    docs = documents(spark, root).select("doc_id", "text")
+    return judge_quality(docs, all_rules(docs, read_table(spark, root, "labels"))).drop("text")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that no quality rule rejects, with all their columns."""
-    judged = judge_quality(docs.select(F.struct("*").alias("doc"), "text"))
+    rules = all_rules(docs, read_table(spark, root, "labels"))
+    judged = judge_quality(docs.select(F.struct("*").alias("doc"), "text"), rules)
     return judged.where("kept").select("doc.*")

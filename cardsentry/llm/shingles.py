@@ -29,8 +29,9 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """One hash for each word of the text, A-Z read as a-z."""
+def word_hashes(text: str, beginnings: tuple[int, ...] = ()) -> np.ndarray:
+    """One hash for each word of the text, A-Z read as a-z; then, for each number of ``beginnings``, one for the
+    first so many bytes of each word that has them."""
     data = np.frombuffer(text.encode("utf-8", "replace").lower(), np.uint8)
     if not len(data):
         return np.empty(0, np.uint64)
@@ -38,7 +39,11 @@ def word_hashes(text: str) -> np.ndarray:
     edge = np.flatnonzero(np.diff(_SPACE[data].view(np.int8), prepend=1, append=1))
     start, end = edge[::2], edge[1::2]
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * up[: len(data)], dtype=np.uint64)])
-    return mix((total[end] - total[start]) * down[start])
+    found = [mix((total[end] - total[start]) * down[start])]
+    for n in beginnings:
+        begin = start[end - start >= n]
+        found.append(mix((total[begin + n] - total[begin]) * down[begin] + np.uint64(n)))
+    return np.concatenate(found)
 
 
 def shingle_set(text: str | None) -> np.ndarray:

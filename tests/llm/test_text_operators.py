@@ -160,10 +160,27 @@ def test_resampling_prefers_text_like_the_good_one(spark):
     assert got[got.doc_id % 4 > 0].kept.mean() > 0.95 > 0.05 > got[got.doc_id % 4 == 0].kept.mean()
 
 
-def test_empty_tables_give_empty_results(spark):
+def test_toxic_words_are_learned_from_labels(spark):
+    rng = random.Random(3)
+    # made up: every fourth text has compounds of an invented insult, in forms that rarely repeat
+    data = [
+        (i, sentence(rng, 60) + (f" Grumblo{rng.choice(WORDS)}, grumblo{rng.choice(WORDS)}" if i % 4 == 0 else " grum"))
+        for i in range(200)
+    ]
+    docs = spark.createDataFrame([*data, (900, None), (901, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100)] + [(900, 1), (None, 1), (5, None)], "doc_id long, toxic int")
+    rules = quality_rules.all_rules(docs, labels)
+    assert rules[-1].name == "toxic words"
+    kept = quality_rules.judge_quality(docs, rules).where("kept").select("doc_id").collect()
+    assert {r.doc_id for r in kept} == {i for i in range(200) if i % 4}
+    assert len(quality_rules.all_rules(docs, labels.limit(0))) == len(quality_rules.default_rules())
+
+
+def test_empty_tables_give_empty_results(spark, scratch):
     docs = spark.createDataFrame([], SCHEMA)
+    spark.createDataFrame([], "doc_id long, toxic int, quality int").write.parquet(f"{scratch}/labels.parquet")
     assert jaccard_join.similar_components(docs).count() == 0
-    assert quality_rules.keep_good_documents(spark, docs, "").count() == 0
+    assert quality_rules.keep_good_documents(spark, docs, scratch).count() == 0
     assert mix_documents(spark, docs, "").count() == 0
     assert personal_data.personal_data_report(docs).count() == 0
 
