@@ -153,15 +153,18 @@ TRIAGE_FIELDS = (
 )
 
 
-def triage_transactions(raw: DataFrame, preview_chars: int = 200) -> DataFrame:
+def triage_transactions(raw: DataFrame, preview_chars: int = 200, with_arrival: bool = False) -> DataFrame:
     """Every message with a strict status; decoded fields only when ``ok``.
 
-    ``preview`` holds the first ``preview_chars`` characters of a parse failure.
+    ``preview`` holds the first ``preview_chars`` characters of a parse failure;
+    ``with_arrival`` adds ``arrived_at``, the time at which the broker got the message.
     """
     text = J.payload_text(F.col("value"))
+    arrival = [F.col("timestamp").alias("arrived_at")] if with_arrival else []
     staged = raw.select(
         "partition",
         "offset",
+        *arrival,
         F.col("value").isNull().alias("_empty"),
         F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("_utf8"),
         text.alias("_text"),
@@ -185,6 +188,7 @@ def triage_transactions(raw: DataFrame, preview_chars: int = 200) -> DataFrame:
             F.col("status"),
             *[F.when(is_ok, fields[n]).alias(n) for n in TRIAGE_FIELDS],
             F.when(F.col("status") == "parse_error", F.substring(F.col("_text"), 1, preview_chars)).alias("preview"),
+            *([F.col("arrived_at")] if with_arrival else []),
         ],
     )
 

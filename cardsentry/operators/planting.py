@@ -117,14 +117,12 @@ def point_in(region: Column, boxes: Sequence[Box], seed: int, salt: Column) -> C
     """
     lat_lo, lat_hi = box_of(region, boxes, 2), box_of(region, boxes, 3)
     lon_lo, lon_hi = box_of(region, boxes, 4), box_of(region, boxes, 5)
-    tries = F.array(
-        *[
-            F.struct(
-                between(row_draw(seed, F.concat(salt, F.lit("_lat")), F.lit(i)), lat_lo, lat_hi).alias("lat"),
-                between(row_draw(seed, F.concat(salt, F.lit("_lon")), F.lit(i)), lon_lo, lon_hi).alias("lon"),
-            )
-            for i in range(POINT_TRIES)
-        ]
+    tries = F.transform(
+        F.sequence(F.lit(0), F.lit(POINT_TRIES - 1)),
+        lambda i: F.struct(
+            between(row_draw(seed, F.concat(salt, F.lit("_lat")), i), lat_lo, lat_hi).alias("lat"),
+            between(row_draw(seed, F.concat(salt, F.lit("_lon")), i), lon_lo, lon_hi).alias("lon"),
+        ),
     )
     centre = F.struct(((lat_lo + lat_hi) / 2).alias("lat"), ((lon_lo + lon_hi) / 2).alias("lon"))
     fits = F.filter(F.array_append(tries, centre), lambda p: region_of(p["lat"], p["lon"], boxes) == region)
@@ -181,14 +179,14 @@ def burst(seed: int) -> dict[str, Column]:
     each amount in turn (never below 0)."""
     copy = F.col("copy")
     max_gap = (BURST_SPAN_MS - 1) // (MAX_BURST - 1)
-    # running sums over the copies before this one, unrolled (a burst has at most MAX_BURST copies)
-    offset_ms = sum(
-        F.when(copy >= j, F.floor(row_draw(seed, "hf_gap", F.lit(j)) * max_gap)).otherwise(0).cast("long")
-        for j in range(1, MAX_BURST)
-    )
-    spent = sum(
-        F.when(copy >= j, _burst_amount(seed, F.lit(j))).otherwise(F.lit(0.0)) for j in range(MAX_BURST)
+    # running sums over the copies up to this one; the first copy has no gap before it
+    copies = F.sequence(F.lit(0), copy)
+    offset_ms = F.aggregate(
+        copies,
+        F.lit(0).cast("long"),
+        lambda total, j: total + F.when(j > 0, F.floor(row_draw(seed, "hf_gap", j) * max_gap)).otherwise(0).cast("long"),
     )
+    spent = F.aggregate(copies, F.lit(0.0), lambda total, j: total + _burst_amount(seed, j))
     derived_id = F.sha2(F.concat_ws("\u001f", F.lit("burst"), F.coalesce(F.col("transaction_id"), F.lit("")),
                                     *[F.col(c).cast("string") for c in POSITION], copy.cast("string")), 256)
     uuid = F.concat_ws(

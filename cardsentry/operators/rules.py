@@ -129,14 +129,23 @@ def all_hits(features: DataFrame, cfg: DetectionConfig | None = None) -> DataFra
     for kind in RULE_ORDER:
         hit, sev = RULES[kind](cfg)
         cands.append(F.when(hit, F.struct(F.lit(kind).alias("anomaly_kind"), sev.alias("severity"))))
-    return (
-        features.withColumn("_hits", F.array_compact(F.array(*cands)))
-        .filter(F.size("_hits") > 0)
-        .withColumn("_hit", F.explode("_hits"))
-        .withColumn("anomaly_kind", F.col("_hit.anomaly_kind"))
-        .withColumn("severity", F.col("_hit.severity"))
-        .drop("_hits", "_hit")
-    )
+    # a filter on the hits would be pushed below the features and compute them again for every use
+    return features.select("*", F.inline(F.array_compact(F.array(*cands))))
+
+
+def outcomes(features: DataFrame, cfg: DetectionConfig | None = None) -> DataFrame:
+    """One row per (row, kind) that a rule hits or the row's own label names: ``anomaly_kind``, ``hit``, ``labelled``."""
+    cfg = cfg or DetectionConfig()
+    label = F.col("injected_anomaly")
+    each = [
+        F.struct(
+            F.lit(kind).alias("anomaly_kind"),
+            RULES[kind](cfg)[0].alias("hit"),
+            label.eqNullSafe(F.lit(kind)).alias("labelled"),
+        )
+        for kind in RULE_ORDER
+    ]
+    return features.select(F.inline(F.array(*each))).filter(F.col("hit") | F.col("labelled"))
 
 
 def relative_frequency(features: DataFrame, cfg: DetectionConfig | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from cardsentry.functions.geo import region_boxes
 from cardsentry.functions.lookups import kind_position
 from cardsentry.operators import rules
 from cardsentry.operators.alerts import alert_records
-from cardsentry.operators.history import ROW_KEY, card_history, card_rows, rows_before_segments
+from cardsentry.operators.history import card_history, card_rows, rows_before_segments
 from cardsentry.session import work_path
 from cardsentry.sources.tables import read_table
 
@@ -193,32 +193,19 @@ def transaction_regions(spark: SparkSession, root: str) -> DataFrame:
 def evaluate_detection(spark: SparkSession, root: str, cfg: DetectionConfig | None = None,
                        history_cfg: HistoryConfig | None = None) -> DataFrame:
     """Planted labels against detected kinds: tp, fp, fn, precision and recall per kind."""
-    h = history(spark, root, history_cfg)
-    return confusion(h, rules.all_hits(h, cfg))
-
-
-def confusion(rows: DataFrame, hits: DataFrame) -> DataFrame:
-    """Per-kind confusion counts of labelled ``rows`` against rule ``hits`` (same row keys)."""
-    truth = rows.select(*ROW_KEY, F.col("injected_anomaly").alias("label"))
-    detected = hits.select(*ROW_KEY, "anomaly_kind").distinct()
-    kinds = detected.sparkSession.createDataFrame([(k,) for k in KIND_NAMES], "anomaly_kind string")
-    labelled = truth.filter(F.col("label").isin(list(KIND_NAMES)))
-    # tp and fn: labelled rows, with or without an alert of their own kind
-    lab = labelled.join(
-        detected.withColumnRenamed("anomaly_kind", "label").withColumn("_hit", F.lit(True)),
-        [*ROW_KEY, "label"],
-        "left",
-    ).groupBy(F.col("label").alias("anomaly_kind")).agg(
-        F.count_if(F.col("_hit").isNotNull()).alias("tp"), F.count_if(F.col("_hit").isNull()).alias("fn")
-    )
-    # fp: alerts of a kind on rows labelled otherwise or not at all
-    fp = (
-        detected.join(truth, ROW_KEY, "left")
-        .filter(F.col("label").isNull() | (F.col("label") != F.col("anomaly_kind")))
-        .groupBy("anomaly_kind")
-        .agg(F.count(F.lit(1)).alias("fp"))
+    return confusion(rules.outcomes(history(spark, root, history_cfg), cfg))
+
+
+def confusion(outcomes: DataFrame) -> DataFrame:
+    """Per-kind confusion counts of ``rules.outcomes``, kinds without any included."""
+    hit, labelled = F.col("hit"), F.col("labelled")
+    counts = outcomes.groupBy("anomaly_kind").agg(
+        F.count_if(hit & labelled).alias("tp"),
+        F.count_if(hit & ~labelled).alias("fp"),
+        F.count_if(~hit & labelled).alias("fn"),
     )
-    out = kinds.join(lab, "anomaly_kind", "left").join(fp, "anomaly_kind", "left")
+    kinds = outcomes.sparkSession.createDataFrame([(k,) for k in KIND_NAMES], "anomaly_kind string")
+    out = kinds.join(counts, "anomaly_kind", "left")
     tp = F.coalesce("tp", F.lit(0)).cast("long")
     fpc = F.coalesce("fp", F.lit(0)).cast("long")
     fn = F.coalesce("fn", F.lit(0)).cast("long")

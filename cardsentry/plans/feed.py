@@ -142,8 +142,7 @@ def feed_rate(spark: SparkSession, root: str, segments: sequence.SegmentConfig |
     previous ok message of the same card (by partition, then offset) carries the
     same label is a continuation, not a new draw.
     """
-    raw = read_topic_table(spark, root, "tx_messages")
-    t = ingest.triage_transactions(raw).join(raw.select("partition", "offset", "timestamp"), ["partition", "offset"])
+    t = ingest.triage_transactions(read_topic_table(spark, root, "tx_messages"), with_arrival=True)
     ok = t.filter(F.col("status") == "ok").select(
         "card_id", "injected_anomaly", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset")
     )
@@ -155,7 +154,7 @@ def feed_rate(spark: SparkSession, root: str, segments: sequence.SegmentConfig |
     totals = t.agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("status") != "ok").alias("errors"),
-        ((F.unix_micros(F.max("timestamp")) - F.unix_micros(F.min("timestamp"))) / 1e6).alias("span_s"),
+        ((F.unix_micros(F.max("arrived_at")) - F.unix_micros(F.min("arrived_at"))) / 1e6).alias("span_s"),
         F.count_if(F.col("status") == "ok").alias("_ok"),
         F.count_if((F.col("status") == "ok") & F.col("injected_anomaly").isNotNull()).alias("_lab"),
     )
@@ -174,9 +173,8 @@ def feed_rate(spark: SparkSession, root: str, segments: sequence.SegmentConfig |
 
 def feed_quality_by_partition(spark: SparkSession, root: str) -> DataFrame:
     """Triage outcome counts and shares per topic partition and UTC day."""
-    raw = read_topic_table(spark, root, "tx_messages")
-    t = ingest.triage_transactions(raw).join(raw.select("partition", "offset", "timestamp"), ["partition", "offset"])
-    counts = t.groupBy("partition", F.to_date("timestamp").alias("day"), "status").agg(F.count(F.lit(1)).alias("count"))
+    t = ingest.triage_transactions(read_topic_table(spark, root, "tx_messages"), with_arrival=True)
+    counts = t.groupBy("partition", F.to_date("arrived_at").alias("day"), "status").agg(F.count(F.lit(1)).alias("count"))
     w = Window.partitionBy("partition", "day")
     return counts.select(
         "partition", "day", "status", "count", (100.0 * F.col("count") / F.sum("count").over(w)).alias("pct")

@@ -43,6 +43,16 @@ def test_hot_card_segments_match(spark, sf001, con, name):
     same_rows(JOBS[name](spark, sf001, history_cfg=split), expected)
 
 
+def test_evaluation_counts_hits_against_labels(spark, sf001, con):
+    hits = set(con.execute(f"SELECT src_partition, src_offset, anomaly_kind FROM ({sql_text('detect_all_alerts')})").fetchall())
+    labels = set(con.execute("SELECT DISTINCT src_partition, src_offset, injected_anomaly FROM card_txns").fetchall())
+    for r in D.evaluate_detection(spark, sf001).collect():
+        hit, labelled = ({x[:2] for x in rows if x[2] == r.anomaly_kind} for rows in (hits, labels))
+        tp, fp, fn = len(hit & labelled), len(hit - labelled), len(labelled - hit)
+        assert (r.tp, r.fp, r.fn) == (tp, fp, fn), r.anomaly_kind
+        assert r.precision == (tp / (tp + fp) if hit else None) and r.recall == (tp / (tp + fn) if labelled else None)
+
+
 def test_threshold_sweep_agrees_with_the_rules(spark, sf001):
     from cardsentry.plans import detection
 
