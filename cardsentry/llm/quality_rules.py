@@ -29,11 +29,13 @@ from cardsentry.llm.common import SPACE_CHARS, computed, documents, let, words
 from cardsentry.sources.tables import read_table
 
 SYMBOLS = "[#*$%&|<>]"
-#: Common insults; a text with several different ones is rejected.
+#: Common insults, everyday words among them; a text with several different ones is rejected if they
+#: are at least one in ``INSULTS_ONE_IN`` of its words.
 INSULTS = (
     "asshole", "bastard", "bitch", "clown", "cretin", "dickhead", "disgusting", "dumb", "fool", "garbage",
     "idiot", "imbecile", "jerk", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless",
 )
+INSULTS_ONE_IN = 200
 
 
 @dataclass(frozen=True)
@@ -126,7 +128,7 @@ def default_rules() -> list[Rule]:
         Rule("capitals", count_of(text, r"\p{Lu}") > 0.5 * word_chars),
         Rule("duplicate lines", F.col("n_dup_lines") > 0.3 * F.size(lines_with_words(text))),
         Rule("word length", (word_chars < 2 * n_words) | (word_chars > 20 * n_words)),
-        Rule("insults", F.size(F.array_distinct(insults)) >= 2),
+        Rule("insults", let(insults, lambda i: (F.size(F.array_distinct(i)) >= 2) & (INSULTS_ONE_IN * F.size(i) >= n_words))),
     ]
 
 

@@ -90,6 +90,15 @@ def test_order_of_rules_does_not_change_the_verdict(spark, rows):
     assert kept[0] == kept[1]
 
 
+def test_a_few_insults_reject_short_texts_only(spark):
+    rng = random.Random(4)
+    # made up: the same few everyday insults in a short text and in one as long as a book
+    few = " garbage dumb fool "
+    data = [(1, sentence(rng, 100) + few), (2, sentence(rng, 20_000) + few + sentence(rng, 20_000)), (3, sentence(rng, 100))]
+    judged = quality_rules.judge_quality(spark.createDataFrame(data, "doc_id long, text string"))
+    assert {r.doc_id: r.kept for r in judged.collect()} == {1: False, 2: True, 3: True}
+
+
 @pytest.mark.parametrize(
     "text, found",
     [
