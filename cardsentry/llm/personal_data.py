@@ -93,12 +93,50 @@ _AT_DOT = re.compile(
     rf"|(?<=[A-Za-z0-9]) (?P<bare>at) (?={_HOST})|(?<=[A-Za-z0-9]) dot (?=[A-Za-z0-9])",
     re.I,
 )
-_CUE = re.compile(r"[(\[{<]\s*(?:at|@|dot|\.)\s*[)\]}>]| dot |(?:zero|one|two|three|four|five|six|seven|eight|nine|oh)[ -]", re.I)
+#: Every text that has a disguise matches this.
+_CUE = re.compile(
+    rf"[(\[{{<]\s*(?:at|@|dot|\.)\s*[)\]}}>]| dot | at (?={_HOST})"
+    rf"|{_WORD}[ -]+{_WORD}",
+    re.I,
+)
+
+_HERE = re.compile(_HOST, re.I)
+_NAME = re.compile(r"[A-Za-z0-9_%+-]+(?:(?:\.| dot )[A-Za-z0-9_%+-]+)*$", re.I)
+_JOINED = re.compile(r"[A-Za-z](?:\.| dot |[_+])[A-Za-z]", re.I)
+_LETTERS = re.compile(r"[^\W\d_]+")
+#: Words that announce an address.
+_CONTACT = frozenset("address ask cc contact email forward mail message reach reply send write".split())
+#: Words that stand before "at" in ordinary sentences and name nobody.
+_NO_NAMES = frozenset(
+    "a about again all also and anything are article articles available back be been blog book buy check click code contact "
+    "data details docs documentation download downloads email everything feedback file files find form forum found free "
+    "here him home hosted info information is it join list listed live located look looked looking looks mail me meet more "
+    "news now office online or order out page pages people photos posted posts published questions read register report "
+    "reports see shop site slides sold something start stay store story support team text that the them there this today up "
+    "us version video videos visit was website were work worked working works write you".split()
+)
+
+
+def _stands_for_at_sign(text: str, start: int, host: re.Match) -> bool:
+    """Whether the bare "at" from ``start`` to the host belongs to an address, by the words around it.
+
+    It never does after a number or a word that names nobody. Else it does if the host has spelled dots or the
+    name has joined parts, and with a plain word and host if they fill a line or follow a word like "write"."""
+    before = text[max(0, start - 100) : start]
+    name = _NAME.search(before)
+    if not name or name[0].lower() in _NO_NAMES or not _LETTERS.search(name[0]):
+        return False
+    if " dot " in host[0].lower() or _JOINED.search(name[0]):
+        return True
+    sentence = re.split(r"[.!?\n]", before[: name.start()])[-1]
+    alone = before[: name.start()].rstrip(" \t")[-1:] in ("", "\n", "<") and text[host.end() : host.end() + 1] in ("", "\n", ">")
+    return alone or not _CONTACT.isdisjoint(_LETTERS.findall(sentence.lower())[-4:])
 
 
 def _rewrites(text: str) -> Iterator[tuple[int, int, str]]:
     for m in _AT_DOT.finditer(text):
-        yield m.start(), m.end(), "@" if m["at"] or m["bare"] else "."
+        if not m["bare"] or _stands_for_at_sign(text, m.start(), _HERE.match(text, m.end())):
+            yield m.start(), m.end(), "@" if m["at"] or m["bare"] else "."
     for m in _SPELLED.finditer(text):
         for part in _SPELLED_PART.finditer(text, m.start(), m.end()):
             yield part.start(), part.end(), DIGIT_WORDS.get(part[0].lower(), "+")

@@ -111,6 +111,12 @@ def test_a_few_insults_reject_short_texts_only(spark):
         ("plus four nine one two three four five six seven eight", ["phone"]),
         ("jое@example.com", ["email"]),
         ("meet at noon dot", []),
+        ("write to john at example.com", ["email"]),
+        ("one phone, and write to john at example.com", ["email"]),
+        ("jane.doe at example.com wrote this", ["email"]),
+        ("one may look at example.com for more", []),
+        ("read the article at example.com, one of many", []),
+        ("in 2020 at example.com", []),
         ("", []),
     ],
 )
@@ -120,6 +126,16 @@ def test_personal_data_kinds(text, found):
     assert all(text[a:b].strip() for a, b, _ in spans)
 
 
+def test_disguises_are_found_whatever_else_the_text_says():
+    rng = random.Random(6)
+    # made-up stretches of disguised addresses and numbers
+    parts = "write to joe at example.com dot one two 7 seven plus + 49 (at) . - 555 123456 phone".split(" ")
+    for _ in range(20_000):
+        text = " ".join(rng.choice(parts) for _ in range(rng.randint(1, 14)))
+        alone = personal_data.all_spans(text)
+        assert personal_data.all_spans(text + "\n; one dot two") == alone, text
+
+
 def test_open_finds_equal_the_plain_patterns():
     rng = random.Random(3)
     for _ in range(20_000):
