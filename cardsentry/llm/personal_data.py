@@ -85,18 +85,17 @@ _FOREIGN = re.compile("[Α-ϿЀ-ԯ！-～]")
 
 DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789", strict=True)) | {"oh": "0"}
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
-_SPELLED = re.compile(rf"\b(?:plus[ -]+)?{_WORD}(?:[ -]+{_WORD}){{6,}}\b", re.I)
-_SPELLED_PART = re.compile(rf"plus[ -]+|{_WORD}", re.I)
+_SPELLED = re.compile(rf"\bplus[ -]+(?=[0-9]|{_WORD}\b)|\b{_WORD}\b", re.I)
 _HOST = r"[A-Za-z0-9-]+(?:(?: dot |\.)[A-Za-z0-9-]+)*(?: dot |\.)(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu|pl)\b"
 _AT_DOT = re.compile(
     rf"\s*[(\[{{<]\s*(?P<at>at|@)\s*[)\]}}>]\s*|\s*[(\[{{<]\s*(?:dot|\.)\s*[)\]}}>]\s*"
     rf"|(?<=[A-Za-z0-9]) (?P<bare>at) (?={_HOST})|(?<=[A-Za-z0-9]) dot (?=[A-Za-z0-9])",
     re.I,
 )
-#: Every text that has a disguise matches this.
+#: Every text that has a disguise matches this. A spelled digit alone is none: no number has a single digit.
 _CUE = re.compile(
     rf"[(\[{{<]\s*(?:at|@|dot|\.)\s*[)\]}}>]| dot | at (?={_HOST})"
-    rf"|{_WORD}[ -]+{_WORD}",
+    rf"|{_WORD}[ ().-]+(?:[0-9]|{_WORD})|[0-9][ ().-]+{_WORD}|plus[ -]+[0-9]",
     re.I,
 )
 
@@ -138,8 +137,7 @@ def _rewrites(text: str) -> Iterator[tuple[int, int, str]]:
         if not m["bare"] or _stands_for_at_sign(text, m.start(), _HERE.match(text, m.end())):
             yield m.start(), m.end(), "@" if m["at"] or m["bare"] else "."
     for m in _SPELLED.finditer(text):
-        for part in _SPELLED_PART.finditer(text, m.start(), m.end()):
-            yield part.start(), part.end(), DIGIT_WORDS.get(part[0].lower(), "+")
+        yield m.start(), m.end(), DIGIT_WORDS.get(m[0].lower(), "+")
 
 
 def disguised_spans(text: str) -> list[Span]:

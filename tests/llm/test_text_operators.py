@@ -117,6 +117,10 @@ def test_a_few_insults_reject_short_texts_only(spark):
         ("one may look at example.com for more", []),
         ("read the article at example.com, one of many", []),
         ("in 2020 at example.com", []),
+        ("+1 five five five 867 five three zero nine", ["phone"]),
+        ("call plus 49 one seven zero 555 01 two three", ["phone"]),
+        ("4111 1111 one one one one 1111", ["card"]),
+        ("one or two of the 3 four-room flats, plus one at no 7", []),
         ("", []),
     ],
 )
