@@ -1,8 +1,8 @@
 """Finding texts that are a known licence, by a digest of their canonical form.
 
-Lower case, without copyright lines, with one spelling for words and marks that licences write in several
-ways, and with single spaces for all other punctuation, copies of a licence become equal. Their digests
-are joined with those of the known licences. The whole document is looked up, and so is each of its lines that
+Lower case, without copyright notices, with one spelling for words, names and marks that licences write in
+several ways, and with single spaces for line breaks and punctuation, copies of a licence become equal. Their
+digests are joined with those of the known licences. The whole document is looked up, and so is each of its lines that
 mentions a licence, as a text of its own: such lines are how documents usually state their terms.
 
 Null and empty texts are no licence. Repeated rows are each reported.
@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm.common import computed, documents
 
-#: Spellings that mean the same in licences, as patterns over lower-case text.
+#: Spellings that mean the same in licences, as patterns over lower-case text with single spaces.
 SPELLINGS = {
+    r"neither the names? of .{1,100}? nor the names? of .{1,20}? ?contributors": "neither holder nor contributors",
+    r"provided by .{1,80}?\bas is\b": "provided as is",
+    r"in no event shall .{1,100}? be liable": "in no event shall holders be liable",
+    r"\(?\b[1-4][.)] (?=redistributions|neither)": "",
+    r"\b(675 mass|59 temple|51 franklin) .{5,80}?\busa\b": " ",
     r"licence": "license",
     r"sub-license": "sublicense",
     r"&": " and ",
@@ -29,7 +34,19 @@ SPELLINGS = {
     r"(?<=version [0-9])\.0\b": "",
     r"non-?commercial": "nc",
 }
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©|all rights reserved)[^\n]*$"
+#: How a copyright notice begins: with a sign, a year or a name. "Copyright holders" and the like are licence text.
+_NOTICE_BEGINS = (
+    r"(?:(?i:copyright)[\s:]*(?:\((?i:c)\)|©|[\[<(]?(?:[0-9]{4}|(?i:yyyy|year))\b)|\((?i:c)\)\s*[0-9]{4}\b|©"
+    r"|(?i:copyright)\s+(?:(?i:by)\s+)?(?=\p{Lu})(?!(?i:and|are|conventions?|disclaimer|doctrines|holders?|if|in|interests?|is|laws?|licen[cs]es?"
+    r"|notices?|of|on|or|owners?|ownership|permission|statements?|to|treaty)\b))"
+)
+#: What follows a notice in licences, perhaps on its last line.
+_LICENCE_GOES_ON = (
+    r"(?i:\s*\b(?:permission|redistribution|everyone\s+is|licensed\s+under|released\s+under|all\s+rights\s+reserved"
+    r"|this\s+(?:program|library|software|file|work)|gnomovision\s+comes))"
+)
+#: A notice ends there, whatever its line breaks, or else with its line.
+_NOTICE = rf"{_NOTICE_BEGINS}(?:[\s\S]{{0,200}}?(?={_LICENCE_GOES_ON})|[^\n]*)|(?i:all\s+rights\s+reserved)"
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -50,10 +67,12 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
-#: Known texts: licences in full, and the usual one-line statements of terms.
+#: Short licences with their usual titles, and the usual one-line statements of terms.
 KNOWN = (
     ("MIT", MIT),
     ("MIT", "MIT License\n" + MIT),
+    ("MIT", "The MIT License\n" + MIT),
+    ("MIT", "The MIT License (MIT)\n" + MIT),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("ISC", ISC),
@@ -69,7 +88,9 @@ KNOWN = (
 
 def canonical(text: Column) -> Column:
     """The text in the form in which copies of a licence are equal. Words keep their order."""
-    plain = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, " ")
+    plain = F.regexp_replace(text, _NOTICE, " ")
+    # line breaks may be followed by the marks of a comment
+    plain = F.lower(F.regexp_replace(plain, r"\s[\s*#/;]*", " "))
     plain = reduce(lambda t, s: F.regexp_replace(t, s[0], s[1]), SPELLINGS.items(), plain)
     return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
 

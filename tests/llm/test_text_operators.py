@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -181,6 +182,21 @@ def test_licence_texts_match_in_any_layout(spark):
     }
 
 
+def licences_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licences.find_licences(docs, licences.known_digests(spark)).collect()
+    return [r.licence for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+@pytest.mark.parametrize("notice", ["Copyright (c) 2020 Jane Doe", "Copyright Jane Doe", "(c) 2019-2021 Jane Doe. All rights reserved."])
+def test_short_licences_match_with_any_line_breaks(spark, notice):
+    texts = [f"{name} License\n\n{notice}\n\n{text}" for name, text in (("MIT", licences.MIT), ("ISC", licences.ISC))]
+    layouts = [textwrap.fill(" ".join(t.split()), width) for t in texts for width in (*range(60, 82), 100_000)]
+    usual = [t.replace("\n", " ").replace("AUTHORS OR COPYRIGHT", "AUTHORS OR\nCOPYRIGHT").replace("above copyright", "above\ncopyright") for t in texts]
+    assert licences_of(spark, usual) == ["MIT", "ISC"]
+    assert licences_of(spark, layouts) == ["MIT"] * 23 + ["ISC"] * 23
+
+
 def test_resampling_prefers_text_like_the_good_one(spark):
     rng = random.Random(2)
     data = [(i, " ".join(rng.choice(WORDS[:25] if i % 4 else WORDS[25:]) for _ in range(50))) for i in range(400)]
