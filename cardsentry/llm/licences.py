@@ -2,7 +2,7 @@
 
 Lower case, without copyright notices, with one spelling for words, names and marks that licences write in
 several ways, and with single spaces for line breaks and punctuation, copies of a licence become equal. Their
-digests are joined with those of the known licences. The whole document is looked up, and so is each of its lines that
+digests are joined with those of the known licences, a table of full texts to which others can be added. The whole document is looked up, and so is each of its lines that
 mentions a licence, as a text of its own: such lines are how documents usually state their terms.
 
 Null and empty texts are no licence. Repeated rows are each reported.
@@ -10,8 +10,11 @@ Null and empty texts are no licence. Repeated rows are each reported.
 
 from __future__ import annotations
 
+import json
+import pkgutil
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +89,9 @@ KNOWN = (
 )
 
 
+_LAST_TERMS = "END OF TERMS AND CONDITIONS"
+
+
 def canonical(text: Column) -> Column:
     """The text in the form in which copies of a licence are equal. Words keep their order."""
     plain = F.regexp_replace(text, _NOTICE, " ")
@@ -95,11 +101,21 @@ def canonical(text: Column) -> Column:
     return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
 
 
-def known_digests(spark: SparkSession, known=KNOWN) -> DataFrame:
-    """(digest, licence) of the known texts."""
-    rows = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in known])
-    texts = spark.range(1).select(F.inline(rows))
-    return texts.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence").distinct()
+def known_licences(spark: SparkSession) -> DataFrame:
+    """(licence, text) of the licences and statements that come with this package. Licences with instructions
+    for their use after the terms are known with and without these."""
+    stored = pkgutil.get_data(__package__, "licence_texts.jsonl").decode().splitlines()
+    full = [(row["licence"], row["text"]) for row in map(json.loads, stored)]
+    terms = [(name, text[: text.index(_LAST_TERMS) + len(_LAST_TERMS)]) for name, text in full if _LAST_TERMS in text]
+    names, texts = zip(*KNOWN, *full, *terms, strict=True)
+    return spark.createDataFrame(pa.table({"licence": names, "text": texts}))
+
+
+def known_digests(spark: SparkSession, texts: DataFrame | None = None) -> DataFrame:
+    """(digest, licence) of the known texts, a table (licence, text); by default ``known_licences``."""
+    texts = known_licences(spark) if texts is None else texts
+    digest = F.sha2(canonical(F.col("text")), 256)
+    return texts.groupBy(digest.alias("digest")).agg(F.min("licence").alias("licence"))
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:

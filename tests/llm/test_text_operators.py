@@ -197,6 +197,20 @@ def test_short_licences_match_with_any_line_breaks(spark, notice):
     assert licences_of(spark, layouts) == ["MIT"] * 23 + ["ISC"] * 23
 
 
+def test_long_licences_match_with_any_line_breaks(spark):
+    known = [(r.licence, r.text) for r in licences.known_licences(spark).collect() if len(r.text) > 600]
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} <= {n for n, _ in known}
+    for width in (66, 79, 10_000_000):
+        got = licences_of(spark, [textwrap.fill(" ".join(text.split()), width, break_on_hyphens=False) for _, text in known])
+        assert [(n, g) for (n, _), g in zip(known, got, strict=True) if n != g] == []
+
+
+def test_licences_can_come_from_a_table(spark):
+    own = spark.createDataFrame([("House-1", "Use it, but be kind.")], "licence string, text string")
+    docs = spark.createDataFrame([(1, "Copyright 2021 Us\nUse it,\nbut be kind")], "doc_id long, text string")
+    assert licences.find_licences(docs, licences.known_digests(spark, own)).first().licence == "House-1"
+
+
 def test_resampling_prefers_text_like_the_good_one(spark):
     rng = random.Random(2)
     data = [(i, " ".join(rng.choice(WORDS[:25] if i % 4 else WORDS[25:]) for _ in range(50))) for i in range(400)]
