@@ -2,8 +2,8 @@
 
 A rotation is learned so that the signs of the rotated vectors, their binary codes, lose as little as
 possible. Each Hamming table looks at some bits of the codes; two vectors meet in a table if all of these
-are equal, and enough tables are used for vectors at the threshold to meet in one of them nearly always. Pairs
-that meet are compared by the cosine of the original vectors in double precision, so no link is wrong.
+are equal, and enough tables are used for vectors at the threshold to meet in one of them nearly always. Where all
+vectors share a common part, such pairs differ in more bits; how many is measured on a sample. Pairs that meet are compared by the cosine of the original vectors in double precision, so no link is wrong.
 
 Equal vectors are compared once and counted as often as they occur. A table's entry with very many
 vectors is compared in blocks, two at a time. A pair counts only in the first table in which it meets;
@@ -27,7 +27,8 @@ from cardsentry.sources.tables import read_table
 
 #: Vectors from which the rotation is learned, at most.
 SAMPLE = 10_000
-#: Vectors that an entry of a table should hold on average, and that one task compares with as many.
+#: Vectors that an entry of a table should hold on average (bringing a vector there takes about as long as
+#: comparing it with so many), and that one task compares with as many.
 ENTRY, BLOCK = 500, 2000
 #: Chance that a pair at the threshold meets in no table.
 MISSED = 0.02
@@ -47,16 +48,50 @@ def learn_rotation(vectors: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, n
     return mean, axes @ turn
 
 
-def table_masks(bits: int, n: int, cosine: float) -> list[int]:
-    """The bits of each table: about ``log2(n / ENTRY)`` of them, from shuffled rounds over all bits."""
-    used = min(bits, max(8, int(np.ceil(np.log2(max(n, 1) / ENTRY)))))
-    same = (1 - np.arccos(cosine) / np.pi) ** used
-    rng, order, masks = np.random.default_rng(1), [], []
-    for _ in range(int(np.ceil(np.log(MISSED) / np.log(1 - same)))):
-        order = order if len(order) >= used else [int(b) for b in rng.permutation(bits)]
-        masks.append(sum(1 << b for b in order[:used]))
-        order = order[used:]
-    return masks
+def binary_codes(centred: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    signs = centred @ rotation > 0
+    return (signs * (np.uint64(1) << np.arange(signs.shape[1], dtype=np.uint64))).sum(axis=1, dtype=np.uint64)
+
+
+def threshold_differences(units: np.ndarray, mean: np.ndarray, rotation: np.ndarray, cosine: float) -> np.ndarray:
+    """The bits in which the codes of two vectors differ whose cosine is just ``cosine``, for many such pairs.
+
+    Each pair is a vector of the sample and another one turned towards it, around the mean, until they are that
+    close. Pairs that are closer however they are turned are left out."""
+    x = units - mean
+    y = np.roll(x, 1, axis=0)
+    a, b = (np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-12) for v in (x, y))
+    turned = (cosine - 1 + (a**2 + b**2) / 2) / (a * b)
+    across = y - (y * x).sum(axis=1, keepdims=True) / a**2 * x
+    across /= np.maximum(np.linalg.norm(across, axis=1, keepdims=True), 1e-12)
+    near = b * (turned * x / a + np.sqrt(np.maximum(1 - turned**2, 0)) * across)
+    able = np.abs(turned[:, 0]) <= 1
+    return binary_codes(x[able], rotation) ^ binary_codes(near[able], rotation)
+
+
+def table_masks(bits: int, n: int, differences: np.ndarray) -> list[int]:
+    """The bits of each table, from shuffled rounds over all bits: as many tables as let all but ``MISSED`` of
+    the pairs with these ``differences`` meet.
+
+    A table has at most about ``log2(n / ENTRY)`` bits, and fewer where that takes less work; with none, all
+    vectors are compared."""
+
+    def work(used: int) -> float:
+        size = n / 2**used
+        return ENTRY * np.ceil(size / BLOCK) + size
+
+    best, least = [0], work(0)
+    most = min(bits, max(8, int(np.ceil(np.log2(max(n, 1) / ENTRY))))) if len(differences) else 0
+    for used in range(1, most + 1):
+        rng, order, masks, apart = np.random.default_rng(1), [], [], differences
+        while len(apart) > MISSED * len(differences) and (len(masks) + 1) * work(used) < least:
+            order = order if len(order) >= used else [int(b) for b in rng.permutation(bits)]
+            masks.append(sum(1 << b for b in order[:used]))
+            order = order[used:]
+            apart = apart[apart & np.uint64(masks[-1]) != 0]
+        if len(apart) <= MISSED * len(differences):
+            best, least = masks, len(masks) * work(used)
+    return best
 
 
 def _units(column: pa.Array) -> np.ndarray:
@@ -115,14 +150,14 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     )
     sample = one.orderBy(F.xxhash64("id")).limit(SAMPLE).select("embedding").toPandas()["embedding"]
     sample = np.stack(sample.to_numpy()).astype(np.float64)
-    mean, rotation = learn_rotation(sample / np.linalg.norm(sample, axis=1, keepdims=True))
-    masks = table_masks(rotation.shape[1], one.count(), cosine)
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    mean, rotation = learn_rotation(sample)
+    masks = table_masks(rotation.shape[1], one.count(), threshold_differences(sample, mean, rotation, cosine))
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                signs = (_units(batch.column("embedding")) - mean) @ rotation > 0
-                code = (signs * (np.uint64(1) << np.arange(signs.shape[1], dtype=np.uint64))).sum(axis=1, dtype=np.uint64)
+                code = binary_codes(_units(batch.column("embedding")) - mean, rotation)
                 yield batch.append_column("code", pa.array(code.view(np.int64)))
 
     coded = saved(one.select("id", "copies", "embedding").mapInArrow(codes, f"id long, copies long, embedding {dict(one.dtypes)['embedding']}, code long"))

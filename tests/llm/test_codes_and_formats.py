@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.llm import pieces
-from cardsentry.llm.binary_codes import near_vectors
+from cardsentry.llm.binary_codes import binary_codes, learn_rotation, near_vectors, table_masks, threshold_differences
 from cardsentry.llm.chat_format import PART, chat_digests, format_chats
 from cardsentry.llm.curve_shards import curve_shards, hilbert_index
 
@@ -90,3 +90,29 @@ def test_vector_links_against_brute_force(spark):
     assert (got.n_links[: len(rows)].to_numpy() <= links).all()
     assert got.n_links.sum() >= 0.9 * links.sum() > 0
     assert (got.n_links.loc[900:] == 0).all() and got.kept.loc[900:].all()
+
+
+@pytest.mark.parametrize("common", [0.0, 0.7, 0.8])
+def test_close_vectors_meet_whatever_all_vectors_share(common):
+    """Any two vectors have about the cosine ``common``; the pairs have one of 0.90 to 0.92."""
+    rng = np.random.default_rng(5)
+    n, d = 4000, 64
+    shared = np.eye(d)[0] * np.sqrt(common)
+
+    def units(own):
+        own[:, 0] = 0
+        return shared + np.sqrt(1 - common) * own / np.linalg.norm(own, axis=1, keepdims=True)
+
+    own = units(rng.standard_normal((n, d))) - shared
+    inner = (rng.uniform(0.90, 0.92, (n, 1)) - common) / (1 - common)
+    across = rng.standard_normal((n, d))
+    across[:, 0] = 0
+    across -= (across * own).sum(axis=1, keepdims=True) / (1 - common) * own
+    across *= np.sqrt(1 - common) / np.linalg.norm(across, axis=1, keepdims=True)
+    a, b = shared + own, shared + inner * own + np.sqrt(1 - inner**2) * across
+    assert ((a * b).sum(axis=1) >= 0.9 - 1e-9).all()
+    mean, rotation = learn_rotation(a)
+    masks = table_masks(64, 2_000_000, threshold_differences(a, mean, rotation, 0.9))
+    differ = binary_codes(a - mean, rotation) ^ binary_codes(b - mean, rotation)
+    assert len(masks) > 1
+    assert np.mean([any(int(x) & m == 0 for m in masks) for x in differ]) >= 0.95
