@@ -36,7 +36,8 @@ def unescape(text: Column) -> Column:
 
 def text_part(text: Column) -> Column:
     """A turn's plain text as its only part."""
-    return F.array(F.struct(F.lit("text").alias("kind"), text.alias("text"))).cast("array<struct<kind: string, text: string>>")
+    absent = [F.lit(None).alias(c) for c in ("ref", "width", "height", "seconds", "pages")]
+    return F.array(F.struct(F.lit("text").alias("kind"), F.coalesce(text, F.lit("")).alias("text"), *absent)).cast(f"array<{PART}>")
 
 
 def expanded_tokens(part: Column) -> Column:
@@ -53,8 +54,8 @@ def expanded_tokens(part: Column) -> Column:
 def format_chats(turns: DataFrame) -> DataFrame:
     """One row for each ``conv_id`` of ``turns`` (conv_id, turn, role, and either text or ``parts``, an array
     of ``PART``): ``formatted``, ``segments`` (text, loss) and ``attachments`` (kind, turn, part, ref, tokens)."""
-    typed = "parts" in turns.columns
-    content = F.coalesce("parts", F.array().cast(f"array<{PART}>")) if typed else F.coalesce("text", F.lit(""))
+    parts = F.col("parts") if "parts" in turns.columns else text_part(F.col("text"))
+    content = F.coalesce(parts, F.array().cast(f"array<{PART}>"))
     ordered = (
         turns.select("conv_id", F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), content.alias("content")).alias("t"))
         .groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
@@ -67,10 +68,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     def segments(t: Column, i: Column) -> Column:
         segment = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
         by_assistant = t["role"] == "assistant"
-        if typed:
-            body = F.transform(t["content"], lambda p, k: segment(written(p, i, k), by_assistant & (p["kind"] == "text")))
-        else:
-            body = F.array(segment(escape(t["content"]), by_assistant))
+        body = F.transform(t["content"], lambda p, k: segment(written(p, i, k), by_assistant & (p["kind"] == "text")))
         head = segment(F.concat(F.lit(START), escape(t["role"]), F.lit(MESSAGE)), F.lit(False))
         return F.concat(F.array(head), body, F.array(segment(F.lit(END), F.lit(False))))
 
@@ -85,7 +83,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
         return F.filter(listed, lambda a: a["kind"] != "text")
 
     kind = "array<struct<kind: string, turn: int, part: int, ref: string, tokens: bigint>>"
-    attachments = F.flatten(F.transform("turns", attached)) if typed else F.array()
+    attachments = F.flatten(F.transform("turns", attached))
     return ordered.select(
         "conv_id", F.flatten(F.transform("turns", segments)).alias("segments"), attachments.cast(kind).alias("attachments")
     ).select("conv_id", F.array_join("segments.text", "").alias("formatted"), "segments", "attachments")

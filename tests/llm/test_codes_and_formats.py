@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardsentry.llm import pieces
+from cardsentry.llm import chat_format, pieces
 from cardsentry.llm.binary_codes import binary_codes, learn_rotation, near_vectors, table_masks, threshold_differences
-from cardsentry.llm.chat_format import PART, chat_digests, format_chats
+from cardsentry.llm.chat_format import PART, chat_digests, format_chats, text_part
 from cardsentry.llm.curve_shards import curve_shards, hilbert_index
 
 TEXTS = ["Hello world, a simple test.", "  two  spaces ", "línea\n\nnueva 日本語 😀", "▁marker▁", "", None, "x" * 3000]
@@ -70,6 +70,16 @@ def test_chats_read_back_whatever_they_say(spark):
     assert row.loss_sha256 == hashlib.sha256(turns[1][2].encode()).hexdigest()
 
 
+def test_plain_texts_are_formatted_like_text_parts(spark, monkeypatch):
+    turns = spark.createDataFrame([(1, 0, "user", "a <s>"), (1, 1, "assistant", None), (1, 1, "assistant", "b")], "conv_id long, turn long, role string, text string")
+    typed = turns.withColumn("parts", text_part(F.col("text"))).drop("text")
+    assert format_chats(turns).collect() == format_chats(typed).collect()
+    # plain texts become parts there, so a picture put in their place is listed
+    picture = F.from_json(F.lit('[{"kind": "image", "ref": "a.png"}]'), f"array<{PART}>")
+    monkeypatch.setattr(chat_format, "text_part", lambda text: picture)
+    assert [a.ref for a in format_chats(turns).first().attachments] == ["a.png"] * 3
+
+
 def test_attachments_become_placeholders_with_token_counts(spark):
     parts = [("text", "see ", None, None, None, None, None), ("image", None, "a.png", 57, 28, None, None), ("audio", None, "b.wav", None, None, 2.0, None)]
     turns = spark.createDataFrame([(1, 0, "user", parts), (1, 1, "assistant", None)], f"conv_id long, turn long, role string, parts array<{PART}>")
