@@ -350,6 +350,21 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_first_of_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each near-duplicate group, that with the smallest id; documents without words
-    or without an id stay."""
-    copies = similar_components(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    or without an id stay.
+
+    Different texts that share an id are judged each for itself, and of two in one group one stays. Rows that
+    repeat both id and text count once, whatever their other columns hold."""
+    row = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    numbered = docs.withColumn("_row", row)
+    known = numbered.where("_row is not null")
+    groups = similar_components(known.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    groups = groups.groupBy("_row").agg(F.first("n_shingles").alias("n"), F.first("component_id").alias("group"))
+    ids = known.groupBy("_row").agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("times"))
+    placed = saved(ids.join(groups, "_row"))
+    first = placed.where("n > 0").groupBy("group").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row"))
+    copies = placed.where("n > 0").join(first, "_row", "left_anti").select("_row")
+    kept, repeated = numbered.join(copies, "_row", "left_anti"), placed.where("times > 1").select("_row")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(once)
+    return kept.select(docs.columns)

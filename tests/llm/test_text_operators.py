@@ -66,6 +66,18 @@ def test_one_of_each_group_stays(spark, rows):
     assert kept == {i for i, _, root in components(rows) if i == root}
 
 
+def test_rows_that_share_an_id_are_judged_each_for_itself(spark):
+    rng = random.Random(7)
+    a, b, c = (sentence(rng, 50) for _ in range(3))
+    # two texts share id 5, and one of them is a copy; ids 7 and 8 repeat whole rows; id 9 has two near copies
+    data = [(2, a), (5, a), (5, b), (7, c), (7, c), (8, ""), (8, ""), (9, "x " + (d := sentence(rng, 60))), (9, d), (None, a), (None, a)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in data], SCHEMA)
+    kept = Counter((r.doc_id, r.text) for r in jaccard_join.keep_first_of_group(spark, docs, "").collect())
+    near = [n for (i, _), n in kept.items() if i == 9]
+    assert near == [1]
+    assert {k: n for k, n in kept.items() if k[0] != 9} == {(2, a): 1, (5, b): 1, (7, c): 1, (8, ""): 1, (None, a): 2}
+
+
 def test_quality_counts_equal_brute_force(spark, rows):
     def expected(text):
         text = text or ""
