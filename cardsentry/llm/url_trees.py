@@ -27,7 +27,9 @@ MAX_LABELLED = 200_000
 #: Endings of a host that rates are kept for: its last name, its last two and its last three.
 ENDINGS = (1, 2, 3)
 #: A rate counts the overall one like so many addresses of its own.
-PRIOR = 5
+PRIOR = 3
+#: An address is blocked from this chance of being bad on.
+BLOCK_FROM = 0.75
 #: Verdict, host and beginning of the path. A rule also fits all subdomains; the longest that fits wins.
 RULES = (
     ("allow", "org", "/"),
@@ -116,9 +118,10 @@ def fit_url_model(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> UrlM
         return UrlModel(None)
     trees = GBTClassifier(
         featuresCol="_seen", labelCol="bad", predictionCol="_bad", maxIter=20, maxDepth=3, stepSize=0.3,
-        minInstancesPerNode=8, seed=5,
+        minInstancesPerNode=5, seed=5,
     )
-    model.trees = trees.setRawPredictionCol("_margin").setProbabilityCol("_chances").fit(learned)
+    trees = trees.setRawPredictionCol("_margin").setProbabilityCol("_chances").setThresholds([1 - BLOCK_FROM, BLOCK_FROM])
+    model.trees = trees.fit(learned)
     return model
 
 
