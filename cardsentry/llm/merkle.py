@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from cardsentry.llm.common import documents, saved
 
 FANOUT = 8
+#: Up to so many trees, their proofs (about two kilobytes each) are sent to all tasks instead of moving the rows.
+FEW_TREES = 10_000
 #: What a proof says of one level: the digests of the siblings before and after the node, joined.
 STEP = "array<struct<before: string, after: string>>"
 _CHILDREN = [f"_child{slot}" for slot in range(FANOUT)]
@@ -51,10 +53,9 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return rows.join(runs, ["tree", "_part"]).select("tree", (F.col("_id") + F.col("_shift")).alias("at"), "n", "item")
 
 
-def merkle_proofs(rows: DataFrame) -> DataFrame:
-    """From rows (tree, key, item), where ``item`` is a struct with a ``digest``: (tree, item, top, steps).
-
-    ``top`` is the digest of the row's whole tree, ``steps`` its proof, from the leaf up."""
+def merkle_proofs(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From rows (tree, key, item), where ``item`` is a struct with a ``digest``: (tree, item, steps), where
+    ``steps`` is the row's proof from the leaf up, and (tree, top), the digest of each whole tree."""
     nodes = saved(_numbered(rows))
     most = nodes.agg(F.max("n")).first()[0] or 0
     levels, level, tops = [], nodes, nodes.where("n = 1").select("tree", F.col("item.digest").alias("top"))
@@ -89,7 +90,7 @@ def merkle_proofs(rows: DataFrame) -> DataFrame:
     leaves = nodes.where("n = 1").select("tree", "item", none.alias("steps"))
     if below is not None:
         leaves = leaves.union(below.select("tree", "item", "steps"))
-    return leaves.join(tops, "tree").select("tree", "item", "top", "steps")
+    return leaves, tops
 
 
 def manifest(rows: DataFrame) -> DataFrame:
@@ -99,11 +100,17 @@ def manifest(rows: DataFrame) -> DataFrame:
     a tree whose top is ``root``. ``steps`` leads from the row's digest to the root."""
     # null comes first and needs a name to be joined by
     named = F.coalesce(F.concat(F.lit("="), F.col("tree").cast("string")), F.lit(""))
-    proofs = merkle_proofs(rows.select(named.alias("tree"), "key", "item"))
-    subroots = proofs.groupBy("tree").agg(F.first("top").alias("digest"))
-    above = merkle_proofs(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("key"), F.struct("digest", "tree").alias("item")))
-    above = above.select(F.col("item.tree").alias("tree"), F.col("top").alias("root"), F.col("steps").alias("_more"))
-    return proofs.join(above, "tree").select("item", F.col("top").alias("subroot"), "root", F.concat("steps", "_more").alias("steps"))
+    leaves, tops = merkle_proofs(rows.select(named.alias("tree"), "key", "item"))
+    tops = saved(tops)
+    last, top = merkle_proofs(tops.select(F.lit("").alias("tree"), F.col("tree").alias("key"), F.struct(F.col("top").alias("digest"), "tree").alias("item")))
+    root = top.first()
+    above = last.select(
+        F.col("item.tree").alias("tree"), F.col("item.digest").alias("subroot"),
+        F.lit(root.top if root else None).cast("string").alias("root"), F.col("steps").alias("_more"),
+    )
+    if tops.count() <= FEW_TREES:
+        above = F.broadcast(above)
+    return leaves.join(above, "tree").select("item", "subroot", "root", F.concat("steps", "_more").alias("steps"))
 
 
 def folded(leaf: Column, steps: Column) -> Column:
