@@ -7,8 +7,10 @@ found there up in the long ones by binary search.
 Around it, Spark brings together every two documents that can be similar enough. If two sets are that
 similar, then their first quarters, in any common order of all shingles, share one. Shingles that
 many documents hold come last in that order. Each shingle has a meeting place, named after one set
-that holds it, so near copies meet in few places. Sizes and small bitmaps of the sets rule out most
-chance meetings before any text is moved. A place with very many documents is dealt out in blocks. Equal sets count as one from the start.
+that holds it, so near copies meet in few places. There, sizes and small bitmaps of the sets tell which
+could be partners. What these links connect is a group; only then are texts moved, each once and to its
+group, and those without a possible partner stay where they are. A place or group with very many
+documents is dealt out in blocks. Equal sets count as one from the start.
 
 Documents without words have an empty set and are linked with nothing. Null texts, repeated rows
 and empty tables need no special care; further columns are ignored.
@@ -16,6 +18,7 @@ and empty tables need no special care; further columns are ignored.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -37,8 +40,12 @@ FREQUENT_ONE_IN = 256
 #: Frequent shingles that every task knows (16 bytes each). Of more, the most frequent ones; the rest
 #: are treated like rare ones, which changes speed and no result.
 FREQUENT_LIMIT = 1 << 19
+#: Shingles held at a time while counting, whatever the number of documents.
+CHUNK_SHINGLES = 1 << 22
 #: Documents and shingles that one task compares at a time.
 BLOCK_DOCS, BLOCK_SHINGLES = 2000, 1 << 21
+#: Rows of a few numbers that are sent to all tasks at most; of more, the texts move to them instead.
+BROADCAST_ROWS = 500_000
 #: Bits of a small set's parity bitmap; larger sets have about one bit for each shingle.
 BITMAP_BITS = 2048
 
@@ -72,9 +79,8 @@ class OccurrenceSearch:
         longest = self.lengths[lists[-1]]
         n_long = min(least - 1, int(least / (0.01 * np.log2(longest + 1) + 1)))
         short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
-        size = self.lengths[short]
-        at = np.arange(size.sum()) + np.repeat(self.starts[short] - np.concatenate([[0], np.cumsum(size)[:-1]]), size)
-        found = np.bincount(self.postings[at] % n, minlength=n)
+        merged = heapq.merge(*[(self.postings[self.starts[i] : self.starts[i + 1]] - i * n).tolist() for i in short])
+        found = np.bincount(np.fromiter(merged, np.int64), minlength=n)
         candidates = np.flatnonzero((found >= least - n_long) & wanted)
         if len(candidates) and n_long:
             for part in np.array_split(long, 1 + len(long) * len(candidates) // 1_000_000):
@@ -85,13 +91,52 @@ class OccurrenceSearch:
         return candidates[100 * shared >= PERCENT * (len(lists) + self.sizes[candidates] - shared)]
 
 
-def linked(sets: list[np.ndarray], queries: np.ndarray | None = None) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Links that connect all sets which similar pairs connect, and each set's component.
+def parity_bitmap(shingles: np.ndarray) -> bytes:
+    """For each bit, whether an odd number of shingles fall on it. Two bitmaps differ in at most as many bits
+    as shingles are in only one of the sets. Its size is a power of two."""
+    bits = max(BITMAP_BITS, 1 << len(shingles).bit_length())
+    counts = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
+
+def _folded(bitmaps: np.ndarray, length: int) -> np.ndarray:
+    """The bitmaps that the same sets have at a smaller length."""
+    while bitmaps.shape[-1] > length:
+        bitmaps = bitmaps[..., : bitmaps.shape[-1] // 2] ^ bitmaps[..., bitmaps.shape[-1] // 2 :]
+    return bitmaps
+
+
+class BitmapSearch:
+    """Finds the sets that sizes and bitmaps leave possible partners of one of them."""
+
+    def __init__(self, sizes: np.ndarray, bitmaps: list[bytes]):
+        self.sizes = sizes
+        self.bitmaps = [np.frombuffer(b, np.uint8) for b in bitmaps]
+        lengths = np.array([len(b) for b in bitmaps])
+        self.alike = {n: np.flatnonzero(lengths == n) for n in np.unique(lengths).tolist()}
+        self.stacked = {n: np.stack([self.bitmaps[i] for i in rows]) for n, rows in self.alike.items()}
+
+    def similar_to(self, query: int, wanted: np.ndarray) -> np.ndarray:
+        """Which sets among ``wanted`` (a mask) are possible partners of that of ``query``."""
+        own, size, found = self.bitmaps[query], self.sizes[query], []
+        # sets of similar size have bitmaps of the same length or of neighbouring ones
+        for length in (len(own) // 2, len(own), 2 * len(own)):
+            if length in self.alike:
+                rows, common = self.alike[length], min(length, len(own))
+                differ = np.bitwise_count(_folded(self.stacked[length], common) ^ _folded(own, common)).sum(axis=1, dtype=np.int64)
+                near = (100 + PERCENT) * differ <= (100 - PERCENT) * (self.sizes[rows] + size)
+                near &= 100 * np.minimum(self.sizes[rows], size) >= PERCENT * np.maximum(self.sizes[rows], size)
+                found.append(rows[near & wanted[rows]])
+        return np.concatenate(found)
+
+
+def linked(search: OccurrenceSearch | BitmapSearch, queries: np.ndarray | None = None) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that connect all sets which the pairs found by ``search`` connect, and each set's component.
 
     Sets that are already connected are not compared again, so among near copies a few searches do.
     With ``queries`` (a mask), pairs of which neither is a query are left out."""
-    search, root = OccurrenceSearch(sets), np.arange(len(sets))
-    waiting = np.ones(len(sets), bool) if queries is None else queries.copy()
+    root = np.arange(len(search.sizes))
+    waiting = np.ones(len(root), bool) if queries is None else queries.copy()
     links = []
     while waiting.any():
         if queries is None:
@@ -110,40 +155,6 @@ def linked(sets: list[np.ndarray], queries: np.ndarray | None = None) -> tuple[l
     return links, root
 
 
-def parity_bitmap(shingles: np.ndarray) -> bytes:
-    """For each bit, whether an odd number of shingles fall on it. Two bitmaps differ in at most as many bits
-    as shingles are in only one of the sets. Its size is a power of two."""
-    bits = max(BITMAP_BITS, 1 << len(shingles).bit_length())
-    counts = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
-    return np.packbits((counts & 1).astype(bool)).tobytes()
-
-
-def _folded(bitmaps: np.ndarray, length: int) -> np.ndarray:
-    """The bitmaps that the same sets have at a smaller length."""
-    while bitmaps.shape[-1] > length:
-        bitmaps = bitmaps[..., : bitmaps.shape[-1] // 2] ^ bitmaps[..., bitmaps.shape[-1] // 2 :]
-    return bitmaps
-
-
-def _possible(table: pa.Table) -> pa.Table:
-    """The members of a meeting place that sizes and bitmaps leave a possible partner there."""
-    sizes = table.column("n").to_numpy()
-    bitmaps = [np.frombuffer(b, np.uint8) for b in table.column("bits").to_pylist()]
-    lengths = np.array([len(b) for b in bitmaps])
-    keep = np.zeros(len(sizes), bool)
-    for length in np.unique(lengths):
-        # sets of similar size have bitmaps of the same length or of neighbouring ones
-        rows = np.flatnonzero((lengths == length) | (lengths == 2 * length))
-        bits = np.stack([_folded(bitmaps[i], length) for i in rows])
-        for i, row in enumerate(rows):
-            differ = np.bitwise_count(bits ^ bits[i]).sum(axis=1, dtype=np.int64)
-            near = (100 + PERCENT) * differ <= (100 - PERCENT) * (sizes[rows] + sizes[row])
-            near &= 100 * np.minimum(sizes[rows], sizes[row]) >= PERCENT * np.maximum(sizes[rows], sizes[row])
-            near[i] = False
-            keep[rows[near]] = True
-    return table.select(["place", "doc_id", "pivot", "blocks"]).filter(pa.array(keep))
-
-
 # --- bringing documents together ------------------------------------------------------------------
 
 
@@ -169,7 +180,7 @@ def _sets_and_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield rows(doc_id=batch.column("doc_id"), n=[len(s) for s in own], key=own_keys, bits=[*map(parity_bitmap, own)])
         sets += own
         keys += own_keys
-        if len(sets) >= CHUNK_DOCS:
+        if len(sets) >= CHUNK_DOCS or sum(map(len, sets)) >= CHUNK_SHINGLES:
             yield frequent()
             sets, keys = [], []
     if sets:
@@ -238,11 +249,14 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(table: pa.Table) -> pa.Table:
-    """The links within one block, and which documents stay unconnected with the pivot's component."""
-    ids = table.column("doc_id").to_numpy()
-    sets = [shingle_set(t.as_py()) for t in table.column("text")]
-    role = table.column("role").to_numpy()
-    links, root = linked(sets, role == 2 if (role == 2).any() else None)
+    """The links within one block, and which documents stay unconnected with the pivot's component. Documents
+    come as texts or, to find possible partners, as bitmaps."""
+    ids, role = (table.column(c).to_numpy() for c in ("doc_id", "role"))
+    if "text" in table.column_names:
+        search = OccurrenceSearch([shingle_set(t.as_py()) for t in table.column("text")])
+    else:
+        search = BitmapSearch(table.column("n").to_numpy(), table.column("bits").to_pylist())
+    links, root = linked(search, role == 2 if (role == 2).any() else None)
     pivot = np.flatnonzero(role == 1)
     rest = ids[root != root[pivot[0]]] if len(pivot) else ids[:0]
     a = [ids[x] for x, _ in links]
@@ -300,14 +314,26 @@ def _split_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _join_at_places(docs: DataFrame, sets: DataFrame, meetings: DataFrame) -> DataFrame:
     one = sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits"))
-    members = meetings.join(one, "key")
+    possible = _connected(meetings.join(one.select("key", "doc_id", "n"), "key").drop("key"), one.select("doc_id", "n", "bits"))
+    groups = saved(components(possible).select(F.col("root").alias("place"), F.col("node").alias("doc_id")))
+    edges = _connected(groups.join(one.select("doc_id", "n"), "doc_id"), docs, groups.count() <= BROADCAST_ROWS)
+    root = components(edges)
+    rep = one.join(root, one["doc_id"] == root["node"], "left").select(
+        "key", F.coalesce("root", "doc_id").alias("component_id")
+    )
+    return sets.join(rep, "key", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+    )
+
+
+def _connected(members: DataFrame, values: DataFrame, few: bool = False) -> DataFrame:
+    """Links (a, b) that connect, at every place, the documents which similar pairs there connect.
+
+    ``members`` has place, doc_id and the set's size n; ``values`` the text or the bitmap of each doc_id. With
+    ``few`` members, these are sent to the values."""
     size = members.groupBy("place").agg(F.count("*").alias("m"), F.sum("n").alias("s"), F.min("doc_id").alias("pivot"))
     blocks = F.greatest(F.ceil(F.col("m") / BLOCK_DOCS), F.ceil(F.col("s") / BLOCK_SHINGLES)).cast("int")
-    members = members.join(size.where("m > 1").select("place", "pivot", blocks.alias("blocks")), "place")
-    members = members.select("place", "doc_id", "pivot", "blocks", "n", "bits")
-    alone = members.where("blocks = 1").groupBy("place")
-    alone = alone.applyInArrow(_possible, "place long, doc_id long, pivot long, blocks int")
-    members = saved(alone.union(members.where("blocks > 1").drop("n", "bits")))
+    members = members.join(size.where("m > 1").select("place", "pivot", blocks.alias("blocks")), "place").drop("n")
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
     is_pivot = (F.col("doc_id") == F.col("pivot")) & (F.col("blocks") > 1)
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -315,7 +341,7 @@ def _join_at_places(docs: DataFrame, sets: DataFrame, meetings: DataFrame) -> Da
         "place", "doc_id", F.lit(0).alias("chunk"), is_pivot.cast("int").alias("role"),
         F.explode(F.when(is_pivot, every).otherwise(F.array(own))).alias("block"),
     )
-    found = saved(_searched(docs, dealt))
+    found = saved(_searched(values, dealt, few))
     edges = found.where("b is not null").select("a", "b")
     rest = found.where("b is null").select("place", F.col("a").alias("doc_id")).distinct()
     left = rest.groupBy("place").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("chunks"))
@@ -329,18 +355,13 @@ def _join_at_places(docs: DataFrame, sets: DataFrame, meetings: DataFrame) -> Da
             F.lit(0).alias("role"), own.alias("block"),
         )
         both = asked.union(asking).groupBy("place", "doc_id", "chunk", "block").agg(F.max("role").alias("role"))
-        edges = edges.union(_searched(docs, both).where("b is not null").select("a", "b"))
-    root = components(edges)
-    rep = one.join(root, one["doc_id"] == root["node"], "left").select(
-        "key", F.coalesce("root", "doc_id").alias("component_id")
-    )
-    return sets.join(rep, "key", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+        edges = edges.union(_searched(values, both).where("b is not null").select("a", "b"))
+    return edges
 
 
-def _searched(docs: DataFrame, dealt: DataFrame) -> DataFrame:
-    return docs.join(dealt, "doc_id").groupBy("place", "block", "chunk").applyInArrow(_links, "a long, b long, place long")
+def _searched(values: DataFrame, dealt: DataFrame, few: bool = False) -> DataFrame:
+    dealt = F.broadcast(dealt) if few else dealt
+    return values.join(dealt, "doc_id").groupBy("place", "block", "chunk").applyInArrow(_links, "a long, b long, place long")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -362,7 +383,9 @@ def keep_first_of_group(spark: SparkSession, docs: DataFrame, root: str) -> Data
     ids = known.groupBy("_row").agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("times"))
     placed = saved(ids.join(groups, "_row"))
     first = placed.where("n > 0").groupBy("group").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row"))
-    copies = placed.where("n > 0").join(first, "_row", "left_anti").select("_row")
+    copies = saved(placed.where("n > 0").join(first, "_row", "left_anti").select("_row"))
+    if copies.count() <= BROADCAST_ROWS:
+        copies = F.broadcast(copies)
     kept, repeated = numbered.join(copies, "_row", "left_anti"), placed.where("times > 1").select("_row")
     if not repeated.isEmpty():
         once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
