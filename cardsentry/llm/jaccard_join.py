@@ -6,7 +6,7 @@ found there up in the long ones by binary search.
 
 Around it, Spark brings together every two documents that can be similar enough. If two sets are that
 similar, then their first quarters, in any common order of all shingles, share one. Shingles that
-many documents hold come last in that order. Each shingle has a meeting place, named after one set
+many documents hold come last in that order, long ones before short ones. Each shingle has a meeting place, named after one set
 that holds it, so near copies meet in few places. There, sizes and small bitmaps of the sets tell which
 could be partners. What these links connect is a group; only then are texts moved, each once and to its
 group, and those without a possible partner stay where they are. A place or group with very many
@@ -46,8 +46,8 @@ CHUNK_SHINGLES = 1 << 22
 BLOCK_DOCS, BLOCK_SHINGLES = 2000, 1 << 21
 #: Rows of a few numbers that are sent to all tasks at most; of more, the texts move to them instead.
 BROADCAST_ROWS = 500_000
-#: Bits of a small set's parity bitmap; larger sets have about one bit for each shingle.
-BITMAP_BITS = 2048
+#: Bits of a small set's parity bitmap; larger sets have one or two for each shingle.
+BITMAP_BITS = 128
 
 
 def least_overlap(size: int | np.ndarray) -> int | np.ndarray:
@@ -331,9 +331,11 @@ def _connected(members: DataFrame, values: DataFrame, few: bool = False) -> Data
 
     ``members`` has place, doc_id and the set's size n; ``values`` the text or the bitmap of each doc_id. With
     ``few`` members, these are sent to the values."""
-    size = members.groupBy("place").agg(F.count("*").alias("m"), F.sum("n").alias("s"), F.min("doc_id").alias("pivot"))
+    size = members.groupBy("place").agg(F.count("*").alias("m"), F.sum("n").alias("s"), F.min("doc_id").alias("pivot"), F.min("n").alias("least"), F.max("n").alias("most"))
+    # two sets that differ too much in size have nothing to compare
+    size = size.where((F.col("m") > 2) | (F.col("m") == 2) & (100 * F.col("least") >= PERCENT * F.col("most")))
     blocks = F.greatest(F.ceil(F.col("m") / BLOCK_DOCS), F.ceil(F.col("s") / BLOCK_SHINGLES)).cast("int")
-    members = members.join(size.where("m > 1").select("place", "pivot", blocks.alias("blocks")), "place").drop("n")
+    members = members.join(size.select("place", "pivot", blocks.alias("blocks")), "place").drop("n")
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
     is_pivot = (F.col("doc_id") == F.col("pivot")) & (F.col("blocks") > 1)
     every = F.sequence(F.lit(0), F.col("blocks") - 1)

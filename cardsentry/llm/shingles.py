@@ -29,15 +29,15 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def word_hashes(text: str, beginnings: tuple[int, ...] = ()) -> np.ndarray:
-    """One hash for each word of the text, A-Z read as a-z; then, for each number of ``beginnings``, one for the
-    first so many bytes of each word that has them."""
+def _cut(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text's bytes, A-Z read as a-z, and where its words start and end."""
     data = np.frombuffer(text.encode("utf-8", "replace").lower(), np.uint8)
-    if not len(data):
-        return np.empty(0, np.uint64)
-    up, down = _powers(1 << max(12, len(data).bit_length()))
     edge = np.flatnonzero(np.diff(_SPACE[data].view(np.int8), prepend=1, append=1))
-    start, end = edge[::2], edge[1::2]
+    return data, edge[::2], edge[1::2]
+
+
+def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, beginnings: tuple[int, ...] = ()) -> np.ndarray:
+    up, down = _powers(1 << max(12, len(data).bit_length()))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * up[: len(data)], dtype=np.uint64)])
     found = [mix((total[end] - total[start]) * down[start])]
     for n in beginnings:
@@ -46,17 +46,30 @@ def word_hashes(text: str, beginnings: tuple[int, ...] = ()) -> np.ndarray:
     return np.concatenate(found)
 
 
+def word_hashes(text: str, beginnings: tuple[int, ...] = ()) -> np.ndarray:
+    """One hash for each word of the text, A-Z read as a-z; then, for each number of ``beginnings``, one for the
+    first so many bytes of each word that has them."""
+    return _hashes(*_cut(text), beginnings) if text else np.empty(0, np.uint64)
+
+
 def shingle_set(text: str | None) -> np.ndarray:
-    """The sorted distinct hashes of all runs of five words; of a shorter text, one of all its words."""
-    words = word_hashes(text or "")
-    if not len(words):
-        return words
+    """The sorted distinct hashes of all runs of five words; of a shorter text, one of all its words.
+
+    Their first six bits are the lower, the more letters a run has. Long runs, which few texts share by
+    chance, so come first."""
+    if not text:
+        return np.empty(0, np.uint64)
+    data, start, end = _cut(text)
+    if not len(start):
+        return np.empty(0, np.uint64)
+    words, letters = _hashes(data, start, end), np.concatenate([[0], np.cumsum(end - start)])
     width = min(WIDTH, len(words))
     n = len(words) - width + 1
     each = np.full(n, width, np.uint64)
     for k in range(width):
         each += words[k : k + n] * _PLACE[k]
-    return np.unique(mix(each))
+    short = 63 - np.minimum(letters[width:] - letters[:-width], 63).astype(np.uint64)
+    return np.unique(mix(each) >> np.uint64(6) | short << np.uint64(58))
 
 
 def set_key(shingles: np.ndarray) -> int:
