@@ -135,15 +135,22 @@ def card_history(
     tx: DataFrame,
     boxes: Sequence[Box] | None = None,
     cfg: HistoryConfig | None = None,
+    visited: DataFrame | None = None,
 ) -> DataFrame:
     """All history features of every distinct row of ``tx``, in card order.
 
+    ``visited`` (card_id, visited) names the known regions that cards saw before these rows.
+
     ``tx`` needs ``card_id``, ``src_partition``, ``src_offset``, ``timestamp``,
     ``location`` (or ``lat``/``lon``) and ``amount_pln``; other columns pass through.
     """
     cfg = cfg or HistoryConfig()
     rules = cfg.rules
     base = with_card_order_columns(tx, boxes)
+    if visited is None:
+        base = base.withColumn("_visited", F.array().cast("array<string>"))
+    else:
+        base = base.join(visited.withColumnRenamed("visited", "_visited"), "card_id", "left")
     hot = _hot_cards(base, cfg)
     base = base.join(F.broadcast(hot), "card_id", "left").withColumn(
         "seg",
@@ -171,6 +178,7 @@ def card_history(
         F.coalesce(F.col("prior_regions"), F.array().cast("array<string>")),
         F.collect_set(known_region).over(w.rowsBetween(Window.unboundedPreceding, -1)),
     )
+    seen_before = F.array_union(F.coalesce(F.col("_visited"), F.array().cast("array<string>")), seen_before)
     prev_ts = F.lag("ts_ms").over(w)
     prev_lat = F.lag("lat").over(w)
     prev_lon = F.lag("lon").over(w)

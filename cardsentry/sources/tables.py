@@ -41,6 +41,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching a glob pattern to which a table was written to its end, by name."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
 def stream_source_path(path: str) -> str:
     """A path the streaming file source accepts for a table stored either as one
     Parquet file or as a folder of files: a glob matching exactly that path."""
