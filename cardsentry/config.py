@@ -81,9 +81,10 @@ class HistoryConfig:
 
     A card with more than ``hot_card_rows`` rows is cut into time segments of about
     ``segment_rows`` rows each (never shorter than the longest look-back window), so
-    no single task has to sort a hot card on its own.
+    no single task has to sort a hot card on its own. With None no card is cut, which is
+    faster where all are known to have few rows.
     """
 
-    hot_card_rows: int = 2_000_000
+    hot_card_rows: int | None = 2_000_000
     segment_rows: int = 1_000_000
     rules: DetectionConfig = field(default_factory=DetectionConfig)

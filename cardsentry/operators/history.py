@@ -45,6 +45,14 @@ ROW_KEY = ["src_partition", "src_offset"]
 _GHOST_COLS = ["card_id", "seg", "ts_ms", "src_offset", "src_partition", "amount_pln", "lat", "lon", "region"]
 
 
+DAY_MS = 86_400_000
+
+
+def event_day(time: Column) -> Column:
+    """The UTC date of a time, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_millis(time) / DAY_MS).cast("int"))
+
+
 def with_card_order_columns(tx: DataFrame, boxes: Sequence[Box] | None = None) -> DataFrame:
     """Add ``ts_ms``, flat ``lat``/``lon`` and ``region`` to a transaction table."""
     cols = tx.columns
@@ -131,6 +139,28 @@ def _ghost_rows(hot_rows: DataFrame, cfg: HistoryConfig) -> tuple[DataFrame, Dat
     return ghosts, seg_info
 
 
+def _in_segments(base: DataFrame, cfg: HistoryConfig) -> DataFrame:
+    """The rows with ``seg``, their segment, and ``prior_regions``, the regions of earlier segments; and
+    look-back copies, marked by ``_ghost``."""
+    hot = _hot_cards(base, cfg)
+    base = base.join(F.broadcast(hot), "card_id", "left").withColumn(
+        "seg",
+        F.when(F.col("seg_ms").isNull(), F.lit(0).cast("long")).otherwise(
+            F.floor(F.col("ts_ms") / F.col("seg_ms")).cast("long")
+        ),
+    )
+    ghosts, seg_info = _ghost_rows(base.filter(F.col("seg_ms").isNotNull()), cfg)
+
+    all_rows = base.drop("seg_ms").withColumn("_ghost", F.lit(False)).unionByName(
+        ghosts.withColumn("_ghost", F.lit(True)), allowMissingColumns=True
+    )
+    return (
+        all_rows.repartition("card_id", "seg")
+        .dropDuplicates(["card_id", "seg", *ROW_KEY])
+        .join(seg_info, ["card_id", "seg"], "left")
+    )
+
+
 def card_history(
     tx: DataFrame,
     boxes: Sequence[Box] | None = None,
@@ -151,23 +181,11 @@ def card_history(
         base = base.withColumn("_visited", F.array().cast("array<string>"))
     else:
         base = base.join(visited.withColumnRenamed("visited", "_visited"), "card_id", "left")
-    hot = _hot_cards(base, cfg)
-    base = base.join(F.broadcast(hot), "card_id", "left").withColumn(
-        "seg",
-        F.when(F.col("seg_ms").isNull(), F.lit(0).cast("long")).otherwise(
-            F.floor(F.col("ts_ms") / F.col("seg_ms")).cast("long")
-        ),
-    )
-    ghosts, seg_info = _ghost_rows(base.filter(F.col("seg_ms").isNotNull()), cfg)
-
-    all_rows = base.drop("seg_ms").withColumn("_ghost", F.lit(False)).unionByName(
-        ghosts.withColumn("_ghost", F.lit(True)), allowMissingColumns=True
-    )
-    parts = (
-        all_rows.repartition("card_id", "seg")
-        .dropDuplicates(["card_id", "seg", *ROW_KEY])
-        .join(seg_info, ["card_id", "seg"], "left")
-    )
+    if cfg.hot_card_rows is None:
+        whole = base.withColumn("seg", F.lit(0).cast("long")).withColumn("_ghost", F.lit(False))
+        parts = whole.repartition("card_id").dropDuplicates(["card_id", *ROW_KEY]).withColumn("prior_regions", F.lit(None).cast("array<string>"))
+    else:
+        parts = _in_segments(base, cfg)
 
     w = Window.partitionBy("card_id", "seg").orderBy(*ORDER_KEY)
     prev = w.rowsBetween(-rules.history_rows, -1)

@@ -48,18 +48,20 @@ def _lenient_number(v: Column, path: str) -> tuple[Column, Column]:
     return value.isNotNull(), value
 
 
-def lenient_transactions(raw: DataFrame, with_arrival: bool = False) -> DataFrame:
+def lenient_transactions(raw: DataFrame, with_arrival: bool = False, with_rejects: bool = False) -> DataFrame:
     """Transactions decoded the lenient way; payloads it cannot use are dropped.
 
     Kept: a payload starting with one JSON object (text after it is ignored) with a
     non-null ``card_id``, a ``location`` object with no keys besides ``lat``/``lon``
     and an ISO-8601 ``timestamp`` with offset. Text fields take numbers as text;
     absent numbers read as 0.0; quoted numbers are read; text is kept exactly.
-    ``with_arrival`` adds the message's broker time as ``arrived_at``.
+    ``with_arrival`` adds the message's broker time as ``arrived_at``. ``with_rejects`` gives
+    one row for every message: partition, offset, arrived_at, ``tx`` with all these columns
+    or null, and then the unchanged ``value``.
     """
     v = J.lenient_object(J.payload_text(F.col("value")))
-    arrival = [F.col("timestamp").alias("arrived_at")] if with_arrival else []
-    parsed = raw.select("partition", "offset", *arrival, v.alias("_v"))
+    arrival = [F.col("timestamp").alias("arrived_at")] if with_arrival or with_rejects else []
+    parsed = raw.select("partition", "offset", *arrival, *(["value"] if with_rejects else []), v.alias("_v"))
     v = F.col("_v")
     checks = []
     cols = {}
@@ -106,6 +108,9 @@ def lenient_transactions(raw: DataFrame, with_arrival: bool = False) -> DataFram
         cols["injected_anomaly"].alias("injected_anomaly"),
         *([F.col("arrived_at")] if with_arrival else []),
     ]
+    if with_rejects:
+        tx, rejected = F.when(keep, F.struct(*fields)), F.when(~keep, F.col("value"))
+        return J.decoded_rows(parsed, [*map(F.col, ("partition", "offset", "arrived_at")), tx.alias("tx"), rejected.alias("value")])
     return J.decoded_rows(parsed, fields, keep)
 
 
@@ -199,21 +204,7 @@ def strict_alerts(raw: DataFrame) -> DataFrame:
     Other messages give no row. Values are kept as given (a severity outside [0, 1]
     or an off-pattern id is kept).
     """
-    text = J.payload_text(F.col("value"))
-    staged = raw.select(
-        "partition",
-        "offset",
-        F.when(F.coalesce(F.is_valid_utf8(text), F.lit(False)), J.strict_object(text)).alias("_v"),
-    )
-    v = F.col("_v")
-    ok = v.isNotNull()
-    for name in ("alert_id", "transaction_id", "card_id", "user_id", "description", "timestamp", "anomaly_kind"):
-        ok = ok & J.is_string(J.jtype(v, f"$.{name}"))
-    ok = ok & J.iso_instant(J.as_string(v, "$.timestamp")).isNotNull()
-    ok = ok & J.as_string(v, "$.anomaly_kind").isin(list(KIND_NAMES))
-    ok = ok & J.is_number(J.jtype(v, "$.severity"))
-    ok = ok & strict_transaction_ok(v, "$.transaction")
-    snap = _strict_fields(v, "$.transaction")
+    staged, ok, v, snap = _strict_alert(raw)
     fields = [
         F.col("partition"),
         F.col("offset"),
@@ -234,4 +225,48 @@ def strict_alerts(raw: DataFrame) -> DataFrame:
         snap["merchant"].alias("tx_merchant"),
         snap["injected_anomaly"].alias("tx_injected_anomaly"),
     ]
-    return J.decoded_rows(staged, fields, F.coalesce(ok, F.lit(False)))
+    return J.decoded_rows(staged, fields, ok)
+
+
+def archived_alerts(raw: DataFrame, stored_at: Column | None = None) -> DataFrame:
+    """Alert messages that decode strictly, in the layout of the alert archive, with
+    partition and offset. ``stored_at`` defaults to the message's broker time."""
+    staged, ok, v, snap = _strict_alert(raw)
+    texts = ("alert_id", "transaction_id", "card_id", "user_id")
+    transaction = F.struct(
+        *[snap[n].alias(n) for n in ("transaction_id", "card_id", "user_id")],
+        snap["ts"].alias("timestamp"),
+        F.struct(snap["lat"].alias("lat"), snap["lon"].alias("lon")).alias("location"),
+        *[snap[n].alias(n) for n in ("amount_pln", "remaining_limit_pln", "merchant", "injected_anomaly")],
+    )
+    fields = [
+        *[J.as_string(v, f"$.{n}").alias(n) for n in texts],
+        J.iso_instant(J.as_string(v, "$.timestamp")).alias("timestamp"),
+        *[J.as_string(v, f"$.{n}").alias(n) for n in ("anomaly_kind", "description")],
+        J.as_double(v, "$.severity").alias("severity"),
+        transaction.alias("transaction"),
+        (F.col("arrived_at") if stored_at is None else stored_at).alias("stored_at"),
+        F.col("partition"),
+        F.col("offset"),
+    ]
+    return J.decoded_rows(staged, fields, ok)
+
+
+def _strict_alert(raw: DataFrame) -> tuple[DataFrame, Column, Column, dict[str, Column]]:
+    """Parsed alert messages, whether one decodes strictly, its object and its snapshot's fields."""
+    text = J.payload_text(F.col("value"))
+    staged = raw.select(
+        "partition",
+        "offset",
+        F.col("timestamp").alias("arrived_at"),
+        F.when(F.coalesce(F.is_valid_utf8(text), F.lit(False)), J.strict_object(text)).alias("_v"),
+    )
+    v = F.col("_v")
+    ok = v.isNotNull()
+    for name in ("alert_id", "transaction_id", "card_id", "user_id", "description", "timestamp", "anomaly_kind"):
+        ok = ok & J.is_string(J.jtype(v, f"$.{name}"))
+    ok = ok & J.iso_instant(J.as_string(v, "$.timestamp")).isNotNull()
+    ok = ok & J.as_string(v, "$.anomaly_kind").isin(list(KIND_NAMES))
+    ok = ok & J.is_number(J.jtype(v, "$.severity"))
+    ok = ok & strict_transaction_ok(v, "$.transaction")
+    return staged, F.coalesce(ok, F.lit(False)), v, _strict_fields(v, "$.transaction")

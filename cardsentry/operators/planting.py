@@ -108,12 +108,11 @@ def merchant_of(region: Column, u: Column, merchants: Mapping[str, Sequence[str]
 
 
 def point_in(region: Column, boxes: Sequence[Box], seed: int, salt: Column) -> Column:
-    """A point (struct of lat, lon) drawn inside the named region's box that the
-    region lookup assigns to that region.
+    """A point (struct of lat, lon) drawn inside the named region's box and in no other.
 
-    Boxes may overlap (the first by priority wins), so up to ``POINT_TRIES`` points
-    are drawn uniformly in the box and the first one assigned to the region is kept;
-    if none is, the box centre is used when it is assigned to the region.
+    Boxes may overlap, so up to ``POINT_TRIES`` points are drawn uniformly in the box
+    and the first one that no other box holds is kept; if there is none, the box
+    centre is used when no other box holds it, else the first point.
     """
     lat_lo, lat_hi = box_of(region, boxes, 2), box_of(region, boxes, 3)
     lon_lo, lon_hi = box_of(region, boxes, 4), box_of(region, boxes, 5)
@@ -125,7 +124,12 @@ def point_in(region: Column, boxes: Sequence[Box], seed: int, salt: Column) -> C
         ),
     )
     centre = F.struct(((lat_lo + lat_hi) / 2).alias("lat"), ((lon_lo + lon_hi) / 2).alias("lon"))
-    fits = F.filter(F.array_append(tries, centre), lambda p: region_of(p["lat"], p["lon"], boxes) == region)
+
+    def alone(p: Column) -> Column:
+        held = [p["lat"].between(b[2], b[3]) & p["lon"].between(b[4], b[5]) for b in boxes]
+        return sum((h.cast("int") for h in held), F.lit(0)) == 1
+
+    fits = F.filter(F.array_append(tries, centre), alone)
     return F.coalesce(F.try_element_at(fits, F.lit(1)), F.try_element_at(tries, F.lit(1)))
 
 

@@ -245,8 +245,8 @@ BUCKET_NAMES: tuple[str, ...] = ("0-0.2", "0.2-0.4", "0.4-0.6", "0.6-0.8", "0.8-
 REPORT_LINE_SCHEMA = "report string, name string, value bigint, mean_severity double, max_severity double"
 
 
-def report_keys(archive: DataFrame, as_of: datetime | str) -> DataFrame:
-    """Each stored alert as the report lines it counts towards: ``(report, name, severity)``.
+def report_keys(archive: DataFrame, as_of: datetime | str | None) -> DataFrame:
+    """Each stored alert as the report lines it counts towards: ``(report, name, severity, stored_at)``.
 
     An alert counts once for the archive total, once for the last hour when stored
     from an hour before ``as_of`` on, once for its kind, once for its severity
@@ -269,13 +269,14 @@ def report_keys(archive: DataFrame, as_of: datetime | str) -> DataFrame:
             line("top_card", F.col("card_id")),
         )
     )
-    return archive.select(F.explode(keys).alias("_k"), "severity").select("_k.report", "_k.name", "severity")
+    return archive.select(F.explode(keys).alias("_k"), "severity", "stored_at").select("_k.report", "_k.name", "severity", "stored_at")
 
 
 def report_counts(keys: DataFrame) -> DataFrame:
-    """Count, severity sum and maximum per report line (map-side combined)."""
+    """Count, severity sum and maximum, and newest ``stored_at``, per report line (map-side combined)."""
     return keys.groupBy("report", "name").agg(
-        F.count(F.lit(1)).alias("value"), F.sum("severity").alias("sev_sum"), F.max("severity").alias("max_severity")
+        F.count(F.lit(1)).alias("value"), F.sum("severity").alias("sev_sum"), F.max("severity").alias("max_severity"),
+        F.max("stored_at").alias("newest"),
     )
 
 

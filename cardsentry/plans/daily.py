@@ -17,6 +17,7 @@ later days take notice when they are run again.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,11 +25,10 @@ from pyspark.sql import functions as F
 from cardsentry.config import UNKNOWN_REGION, DetectionConfig, HistoryConfig
 from cardsentry.functions.geo import region_boxes
 from cardsentry.operators import rules
-from cardsentry.operators.history import ORDER_KEY, ROW_KEY, card_history, card_rows
+from cardsentry.operators.history import DAY_MS, ORDER_KEY, ROW_KEY, card_history, card_rows, event_day
 from cardsentry.session import new_run_path
 from cardsentry.sources.tables import complete_folders, read_table
 
-DAY_MS = 86_400_000
 #: Saved days after which one saves all cards.
 FULL_EVERY = 7
 ALERT_SCHEMA = (
@@ -43,11 +43,6 @@ _RECENT_SCHEMA = (
 _VISITED_SCHEMA = "card_id string, visited array<string>, run_date date"
 
 
-def event_day() -> F.Column:
-    """The UTC date of a row's event time, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_millis("timestamp") / DAY_MS).cast("int"))
-
-
 def _saved_before(spark: SparkSession, path: str, schema: str, day: dt.date) -> tuple[DataFrame, int]:
     """Each card's newest saved rows from before ``day``, and how many days were saved since all cards were."""
     folders = {f.rsplit("=", 1)[1]: f for f in complete_folders(spark, f"{path}/full=*/run_date=*")}
@@ -88,6 +83,9 @@ def detect_day(
     cards = transactions.select("card_id").distinct()
     own = recent.join(cards, "card_id", "left_semi")
 
+    busiest = transactions.groupBy("card_id").count().agg(F.max("count")).first()[0] or 0
+    if history_cfg.hot_card_rows is not None and busiest <= history_cfg.hot_card_rows // 2:
+        history_cfg = replace(history_cfg, hot_card_rows=None)
     features = card_history(transactions.unionByName(own, allowMissingColumns=True), boxes, history_cfg, visited)
     hits = rules.all_hits(features.where(F.col("ts_ms") >= end_ms - DAY_MS), cfg)
     hits = hits.select("src_partition", "src_offset", "transaction_id", "card_id", "anomaly_kind", "severity")
@@ -118,7 +116,7 @@ def detect_daily_increment(
     boxes = region_boxes(read_table(spark, root, "region_boxes"))
     transactions = read_table(spark, root, "card_txns")
     if days is None:
-        days = [r.day for r in transactions.select(event_day().alias("day")).distinct().collect()]
+        days = [r.day for r in transactions.select(event_day(F.col("timestamp")).alias("day")).distinct().collect()]
     for day in sorted(days):
         # a range of times, so that files and row groups of other days are skipped
         start = (day - dt.date(1970, 1, 1)).days * DAY_MS

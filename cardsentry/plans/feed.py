@@ -3,14 +3,14 @@ alert topics, and delivery reports over the landed history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsentry.operators import checks, contract, ingest, sequence
 from cardsentry.operators.history import ROW_KEY
 from cardsentry.session import new_run_path
-from cardsentry.sources.tables import read_table
-from cardsentry.sources.topics import from_offsets, read_topic_table
+from cardsentry.sources.tables import complete_folders, read_table
+from cardsentry.sources.topics import from_offsets, read_topic_table, spread
 
 
 def read_transaction_feed(spark: SparkSession, root: str, start: dict[int, int] | None = None) -> DataFrame:
@@ -94,22 +94,22 @@ def _triaged_with_issues(spark: SparkSession, root: str) -> DataFrame:
     return t.withColumn("issues", checks.txn_issues(t))
 
 
-def summary_of(triaged: DataFrame, card: str | None = None, exact: bool = False) -> DataFrame:
-    """Counts received / valid / invalid / bad_fields / anomalous over triaged messages."""
+def summary_columns(card: str | None = None, exact: bool = False) -> list[Column]:
+    """Counts received / valid / invalid / bad_fields / anomalous over triaged messages with issues."""
     ok = F.col("status") == "ok"
     valid = ok & checks.card_filter(F.col("card_id"), card, exact)
-    return triaged.agg(
+    return [
         F.count(F.lit(1)).alias("received"),
         F.count_if(valid).alias("valid"),
         F.count_if(~ok).alias("invalid"),
         F.count_if(valid & (F.size("issues") > 0)).alias("bad_fields"),
         F.count_if(valid & F.col("injected_anomaly").isNotNull()).alias("anomalous"),
-    )
+    ]
 
 
 def ingest_summary(spark: SparkSession, root: str, card: str | None = None) -> DataFrame:
     """Received, valid, invalid, bad-field and labelled message counts."""
-    return summary_of(_triaged_with_issues(spark, root), card)
+    return _triaged_with_issues(spark, root).agg(*summary_columns(card))
 
 
 def amount_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -181,6 +181,61 @@ def feed_quality_by_partition(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def shown_messages(triaged: DataFrame, card: str | None = None, exact: bool = False, verbose: bool = False) -> DataFrame:
+    """What the inspector shows: rejects, and with a tag the messages of the chosen card that are not plainly
+    OK (with ``verbose`` those, too)."""
+    ok = F.col("status") == "ok"
+    passed = ok & checks.card_filter(F.col("card_id"), card, exact)
+    shown = triaged.filter(passed | ~ok).select(
+        "partition",
+        "offset",
+        "card_id",
+        F.when(ok, checks.tag(F.col("injected_anomaly"), F.col("issues")))
+        .otherwise(F.concat(F.lit("REJECT:"), F.col("status")))
+        .alias("tag"),
+        F.when(ok, F.col("issues")).otherwise(F.array().cast("array<string>")).alias("issues"),
+        "preview",
+    )
+    return shown if verbose else shown.filter(F.col("tag") != "OK")
+
+
+RUN_SCHEMA = (
+    "run int, partition int, first_offset bigint, last_offset bigint, received bigint, invalid bigint, valid bigint, "
+    "bad_fields bigint, anomalous bigint"
+)
+
+
+def inspect_new_messages(
+    messages: DataFrame, out_path: str, card: str | None = None, exact: bool = False, verbose: bool = False
+) -> DataFrame:
+    """Inspect the messages of a topic that earlier runs with the same ``out_path`` have not.
+
+    Returns one line for each partition with new messages. The messages shown are written to ``messages``
+    under ``out_path``, the lines to ``runs``; both are partitioned by run. The lines are written last and
+    hold the offsets up to which the run got, so they are its commit: a run stopped before that is repeated
+    from the same offsets, and replaces what it had written. Without new messages nothing is written.
+    """
+    spark = messages.sparkSession
+    done = complete_folders(spark, f"{out_path}/runs/run=*")
+    committed = spark.read.schema(RUN_SCHEMA).parquet(f"{out_path}/runs") if done else spark.createDataFrame([], RUN_SCHEMA)
+    # one row for each topic partition; messages that arrive from now on are left to the next run
+    start = {r.partition: r.last_offset + 1 for r in committed.groupBy("partition").agg(F.max("last_offset").alias("last_offset")).collect()}
+    new = from_offsets(messages, start)
+    end = {r.partition: r.last for r in new.groupBy("partition").agg(F.max("offset").alias("last")).collect()}
+    if not end:
+        return spark.createDataFrame([], RUN_SCHEMA)
+    run = len(done) + 1
+    last = F.coalesce(*[F.when(F.col("partition") == p, F.lit(o)) for p, o in end.items()])
+    triaged = ingest.triage_transactions(spread(new.where(F.col("offset") <= last)))
+    triaged = triaged.withColumn("issues", checks.txn_issues(triaged))
+    shown_messages(triaged, card, exact, verbose).write.mode("overwrite").parquet(f"{out_path}/messages/run={run}")
+    offsets = [F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")]
+    lines = triaged.groupBy("partition").agg(*offsets, *summary_columns(card, exact))
+    lines.write.mode("overwrite").parquet(f"{out_path}/runs/run={run}")
+    columns = [c.split()[0] for c in RUN_SCHEMA.split(", ")]
+    return spark.read.schema(RUN_SCHEMA).parquet(f"{out_path}/runs").where(F.col("run") == run).select(columns)
+
+
 def inspect_transaction_feed(
     spark: SparkSession,
     root: str,
@@ -197,22 +252,9 @@ def inspect_transaction_feed(
     """
     out_path = out_path or new_run_path(spark, "inspect_transaction_feed")
     t = _triaged_with_issues(spark, root)
-    ok = F.col("status") == "ok"
-    passed = ok & checks.card_filter(F.col("card_id"), card, exact)
-    shown = t.filter(passed | ~ok).select(
-        "partition",
-        "offset",
-        "card_id",
-        F.when(ok, checks.tag(F.col("injected_anomaly"), F.col("issues")))
-        .otherwise(F.concat(F.lit("REJECT:"), F.col("status")))
-        .alias("tag"),
-        F.when(ok, F.col("issues")).otherwise(F.array().cast("array<string>")).alias("issues"),
-        "preview",
-    )
-    if not verbose:
-        shown = shown.filter(F.col("tag") != "OK")
+    shown = shown_messages(t, card, exact, verbose)
     shown.write.mode("overwrite").parquet(f"{out_path}/messages")
-    summary_of(t, card, exact).write.mode("overwrite").parquet(f"{out_path}/summary")
+    t.agg(*summary_columns(card, exact)).write.mode("overwrite").parquet(f"{out_path}/summary")
     t.groupBy("partition").agg(F.max("offset").alias("committed_offset")).write.mode("overwrite").parquet(f"{out_path}/commits")
     return spark.read.parquet(f"{out_path}/messages")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsentry.config import DetectionConfig, HistoryConfig
 from cardsentry.plans.detection import alert_table
 from cardsentry.session import new_run_path
-from cardsentry.sources.tables import is_complete, read_table, stream_source_path
+from cardsentry.sources.tables import is_complete, read_table, read_written, stream_source_path
 from cardsentry.sources.topics import encode_alerts, encode_transactions, topic_stream_writer, write_topic
 
 DEFAULT_RAISED_AT = "2026-03-16 00:00:00"
@@ -66,7 +66,8 @@ def publish_alerts(
     pending = spark.readStream.schema(spark.read.parquet(outbox).schema).parquet(stream_source_path(outbox))
     messages = encode_alerts(pending)
     writer = topic_stream_writer(messages, f"{out_path}/checkpoint", f"{out_path}/messages", kafka_options)
-    run_stream(writer, trigger)
-    if kafka_options:
-        return encode_alerts(spark.read.parquet(outbox))
-    return spark.read.parquet(f"{out_path}/messages")
+
+    def result() -> DataFrame:
+        return encode_alerts(spark.read.parquet(outbox)) if kafka_options else read_written(spark, f"{out_path}/messages", messages.schema)
+
+    return run_stream(writer, trigger, result)

@@ -14,6 +14,7 @@ A catalog is a folder holding one Parquet dataset per table, named
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 TABLES = (
     "card_txns",
@@ -41,6 +42,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """What a stream has written to a folder so far, which may be nothing yet."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, for instance one that a stream reads before anything is written there."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders matching a glob pattern to which a table was written to its end, by name."""
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")

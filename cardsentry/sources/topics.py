@@ -26,6 +26,10 @@ MESSAGE_SCHEMA = T.StructType(
 # ISO-8601 UTC text with microseconds, as written on the wire.
 WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
+#: Files, or messages of a live topic, that one micro-batch reads at most unless told otherwise,
+#: so that a backlog is worked off in steps.
+FILES_PER_BATCH, MESSAGES_PER_BATCH = 100, 5_000_000
+
 
 def from_offsets(messages: DataFrame, start: dict[int, int] | None = None) -> DataFrame:
     """Messages at or after each partition's start offset (earliest when not given)."""
@@ -53,12 +57,11 @@ def read_topic_stream(
     """
     if kafka_options:
         reader = spark.readStream.format("kafka")
-        for k, v in kafka_options.items():
+        for k, v in {"maxOffsetsPerTrigger": str(MESSAGES_PER_BATCH), **kafka_options}.items():
             reader = reader.option(k, v)
         return reader.load().select("key", "value", "partition", "offset", "timestamp")
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    limit = int(max_files_per_trigger or FILES_PER_BATCH)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", limit)
     stream = reader.parquet(path)
     # a dump held in fewer files than cores would decode in that many tasks per micro-batch
     cores = spark.sparkContext.defaultParallelism

@@ -111,7 +111,8 @@ def test_new_geography_law(spark, sf001, profiles, boxes):
     for r in planted:
         p = profiles[r.card_id]
         region = _region(r.lat, r.lon, boxes)
-        assert region in boxes
+        # boxes overlap, and a planted point lies in one of them only
+        assert [b.region for b in boxes.values() if b.lat_min <= r.lat <= b.lat_max and b.lon_min <= r.lon <= b.lon_max] == [region]
         assert region not in p.visited_regions
         assert region != p.home_region
     for r in rows:

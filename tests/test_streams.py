@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.config import KIND_NAMES, UNKNOWN_REGION
 from cardsentry.operators import ingest, reports
-from cardsentry.plans import feed, publish, streams
+from cardsentry.plans import archive, feed, publish, streams
 from cardsentry.sources.tables import read_table, table_path
 
 AS_OF = "2026-03-16 00:00:00"
@@ -331,3 +331,76 @@ def test_rewritten_version_replaces_the_first(spark, scratch):
 def test_publishing_again_keeps_the_outbox(spark, sf0001, scratch):
     first = publish.publish_alerts(spark, sf0001, out_path=f"{scratch}/p").count()
     assert publish.publish_alerts(spark, sf0001, out_path=f"{scratch}/p").count() == first
+
+
+def _topic_in_files(source, target, name, parts):
+    """Copy a topic's dump into a catalog in several files."""
+    folder = table_path(target, name)
+    os.makedirs(folder, exist_ok=True)
+    topic = pq.read_table(table_path(source, name))
+    for i in range(parts):
+        pq.write_table(topic.slice(i * len(topic) // parts, len(topic) // parts + parts * (i == parts - 1)), f"{folder}/part-{i}.parquet")
+
+
+def test_archive_of_the_feed_serves_reports(spark, sf0001, scratch):
+    _topic_in_files(sf0001, f"{scratch}/cat", "alert_messages", 2)
+    whole = streams.alert_feed_to_reports(spark, f"{scratch}/cat", out_path=f"{scratch}/whole", max_files_per_trigger=1).collect()
+    # the same in two runs, the second after half of the topic had been stored and reported on
+    os.makedirs(f"{scratch}/later/alert_messages.parquet")
+    for i in range(2):
+        shutil.copy(f"{scratch}/cat/alert_messages.parquet/part-{i}.parquet", f"{scratch}/later/alert_messages.parquet")
+        got = streams.alert_feed_to_reports(spark, f"{scratch}/later", out_path=f"{scratch}/out").collect()
+        assert (sorted(map(str, (r[:3] for r in got))) == sorted(map(str, (r[:3] for r in whole)))) == (i == 1)
+
+    root = f"{scratch}/out"
+    stored = read_table(spark, root, "alert_archive")
+    decoded = feed.ingest_alert_feed(spark, sf0001)
+    assert stored.count() == stored.select("partition", "offset").distinct().count() == decoded.count()
+    assert archive.search_alerts(spark, root).count() == archive.alert_details(spark, root).count() == decoded.count()
+    ids = decoded.select("alert_id").distinct().count()
+    for job in (archive.daily_alert_counts, archive.merchant_alert_counts):
+        assert job(spark, root).agg(F.sum("n_alerts")).first()[0] == ids
+    newest = stored.agg(F.max("stored_at")).first()[0]
+    wanted = reports.archive_report_lines(stored, newest).collect()
+    lines = {(r.report, r.name): tuple(r[2:]) for r in got}
+    assert lines.keys() == {(r.report, r.name) for r in wanted}
+    assert all(lines[r.report, r.name] == pytest.approx(tuple(r[2:])) for r in wanted)
+
+
+def test_a_failed_refresh_keeps_the_last_reports(spark, sf0001, scratch, monkeypatch):
+    _topic_in_files(sf0001, f"{scratch}/cat", "alert_messages", 1)
+    first = streams.alert_feed_to_reports(spark, f"{scratch}/cat", out_path=f"{scratch}/out").collect()
+    broken = streams._ReportRefresher(f"{scratch}/out/refresh", 5, None, strict=False)
+    counts = reports.report_counts(reports.report_keys(read_table(spark, f"{scratch}/out", "alert_archive"), AS_OF))
+    monkeypatch.setattr(reports, "report_lines", lambda *_: 1 / 0)
+    broken(counts, 7)
+    kept = streams.latest_version(spark, f"{scratch}/out/refresh/reports", reports.REPORT_LINE_SCHEMA)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, first))
+    broken.strict = True
+    with pytest.raises(ZeroDivisionError):
+        broken(counts, 8)
+
+
+def test_live_jobs_return_their_running_queries(spark, sf0001, scratch):
+    """Also over messages of which none is an alert."""
+    os.makedirs(f"{scratch}/cat")
+    for name in ("tx_messages", "region_boxes"):
+        shutil.copy(table_path(sf0001, name), table_path(f"{scratch}/cat", name))
+    pq.write_table(pq.read_table(table_path(sf0001, "tx_messages")), table_path(f"{scratch}/cat", "alert_messages"))
+    live = {"trigger": "1 second"}
+    queries = [
+        streams.detect_transaction_stream(spark, f"{scratch}/cat", out_path=f"{scratch}/d", **live),
+        streams.archive_alert_stream(spark, f"{scratch}/cat", out_path=f"{scratch}/a", **live),
+        *streams.alert_feed_to_reports(spark, f"{scratch}/cat", out_path=f"{scratch}/r", **live),
+    ]
+    try:
+        queries[0].processAllAvailable()
+        queries[1].processAllAvailable()
+        assert all(q.isActive for q in queries)
+    finally:
+        for q in queries:
+            q.stop()
+    assert streams.detect_transaction_stream(spark, f"{scratch}/cat", out_path=f"{scratch}/d").count() > 0
+    assert streams.archive_alert_stream(spark, f"{scratch}/cat", out_path=f"{scratch}/a").collect() == []
+    lines = streams.alert_feed_to_reports(spark, f"{scratch}/cat", out_path=f"{scratch}/r").collect()
+    assert {r.value for r in lines} == {0} and len(lines) == 7
