@@ -335,7 +335,7 @@ def _connected(members: DataFrame, values: DataFrame, few: bool = False) -> Data
     # two sets that differ too much in size have nothing to compare
     size = size.where((F.col("m") > 2) | (F.col("m") == 2) & (100 * F.col("least") >= PERCENT * F.col("most")))
     blocks = F.greatest(F.ceil(F.col("m") / BLOCK_DOCS), F.ceil(F.col("s") / BLOCK_SHINGLES)).cast("int")
-    members = members.join(size.select("place", "pivot", blocks.alias("blocks")), "place").drop("n")
+    members = saved(members.join(size.select("place", "pivot", blocks.alias("blocks")), "place").drop("n"))
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
     is_pivot = (F.col("doc_id") == F.col("pivot")) & (F.col("blocks") > 1)
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
