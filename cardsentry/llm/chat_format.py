@@ -22,6 +22,8 @@ START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
 #: What follows the first character of control strings: <|...|>, <s>, </s>, [INST], [/INST].
 _CONTROL = r"(?=\||/?s>|/?INST\])"
 PART = "struct<kind: string, text: string, ref: string, width: int, height: int, seconds: double, pages: int>"
+#: Kinds of parts.
+KINDS = ("text", "image", "audio", "document")
 #: Side of the square of pixels that is one image token, audio tokens a second, tokens a document page.
 PATCH, AUDIO_RATE, PAGE_TOKENS = 28, 25, 1024
 
@@ -53,22 +55,37 @@ def expanded_tokens(part: Column) -> Column:
 
 def format_chats(turns: DataFrame) -> DataFrame:
     """One row for each ``conv_id`` of ``turns`` (conv_id, turn, role, and either text or ``parts``, an array
-    of ``PART``): ``formatted``, ``segments`` (text, loss) and ``attachments`` (kind, turn, part, ref, tokens)."""
+    of ``PART``): ``formatted``, ``segments`` (text, loss) and ``attachments`` (kind, turn, part, ref, tokens).
+
+    A part of no known kind counts as a document."""
     parts = F.col("parts") if "parts" in turns.columns else text_part(F.col("text"))
-    content = F.coalesce(parts, F.array().cast(f"array<{PART}>"))
+    known = lambda p: F.when(p["kind"].isin(*KINDS), p["kind"]).otherwise("document")
+    content = F.transform(F.coalesce(parts, F.array().cast(f"array<{PART}>")), lambda p: p.withField("kind", known(p)))
     ordered = (
         turns.select("conv_id", F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), content.alias("content")).alias("t"))
         .groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
     )
 
-    def written(part: Column, turn: Column, place: Column) -> Column:
-        mark = F.concat(F.lit("<|"), part["kind"], F.lit(":"), turn + 1, F.lit("."), place + 1, F.lit("|>"))
-        return F.when(part["kind"] == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(mark)
+    def joined(content: Column) -> Column:
+        """The parts with their places, neighbouring texts as one, as together they could form a control string."""
+        placed = F.transform(content, lambda p, k: F.struct(p["kind"].alias("kind"), F.coalesce(p["text"], F.lit("")).alias("text"), k.alias("place")))
+
+        def add(done: Column, p: Column) -> Column:
+            last = F.try_element_at(done, F.lit(-1))
+            both = F.struct(last["kind"].alias("kind"), F.concat(last["text"], p["text"]).alias("text"), last["place"].alias("place"))
+            texts = (last["kind"] == "text") & (p["kind"] == "text")
+            return F.when(texts, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(both))).otherwise(F.concat(done, F.array(p)))
+
+        return F.aggregate(placed, F.array().cast("array<struct<kind: string, text: string, place: int>>"), add)
+
+    def written(part: Column, turn: Column) -> Column:
+        mark = F.concat(F.lit("<|"), part["kind"], F.lit(":"), turn + 1, F.lit("."), part["place"] + 1, F.lit("|>"))
+        return F.when(part["kind"] == "text", escape(part["text"])).otherwise(mark)
 
     def segments(t: Column, i: Column) -> Column:
         segment = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
         by_assistant = t["role"] == "assistant"
-        body = F.transform(t["content"], lambda p, k: segment(written(p, i, k), by_assistant & (p["kind"] == "text")))
+        body = F.transform(joined(t["content"]), lambda p: segment(written(p, i), by_assistant & (p["kind"] == "text")))
         head = segment(F.concat(F.lit(START), escape(t["role"]), F.lit(MESSAGE)), F.lit(False))
         return F.concat(F.array(head), body, F.array(segment(F.lit(END), F.lit(False))))
 

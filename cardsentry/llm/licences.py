@@ -48,8 +48,16 @@ _LICENCE_GOES_ON = (
     r"(?i:\s*\b(?:permission|redistribution|everyone\s+is|licensed\s+under|released\s+under|all\s+rights\s+reserved"
     r"|this\s+(?:program|library|software|file|work)|gnomovision\s+comes))"
 )
-#: A notice ends there, whatever its line breaks, or else with its line.
-_NOTICE = rf"{_NOTICE_BEGINS}(?:[\s\S]{{0,200}}?(?={_LICENCE_GOES_ON})|[^\n]*)|(?i:all\s+rights\s+reserved)"
+#: Words that set terms. They are never part of a notice, so a licence with terms of its own is another one.
+_TERMS = (
+    r"(?i:\b(?:may|must|shall|not|nor|only|uses?|used|using|commercial|non-?commercial|prohibited|forbidden|permitted|restricted|except"
+    r"|without|provided)\b)"
+)
+#: A notice ends where the licence goes on, whatever its line breaks, or else with its line.
+_NOTICE = (
+    rf"{_NOTICE_BEGINS}(?:(?:(?!{_TERMS})[\s\S]){{0,200}}?(?={_LICENCE_GOES_ON})|[^\n]*?(?={_TERMS}|\n|\z))"
+    r"|(?i:all\s+rights\s+reserved)"
+)
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the

@@ -259,3 +259,10 @@ def test_empty_tables_give_empty_results(spark, scratch):
 def test_digest_of_no_finds_is_that_of_an_empty_text(spark):
     row = personal_data.personal_data_report(spark.createDataFrame([(1, None)], "doc_id long, text string")).first()
     assert row.base_sha256 == hashlib.sha256(b"").hexdigest() and row.spans == ""
+
+
+@pytest.mark.parametrize("terms", ["Commercial use is prohibited.", "You may not use it in weapons, nor sell it."])
+def test_added_terms_make_another_licence(spark, terms):
+    # made-up restrictions behind a copyright notice
+    texts = [f"Copyright (c) 2020 Acme. {terms}\n{licences.MIT}", f"Copyright (c) 2020 Acme. {terms} {licences.MIT}", f"Copyright (c) 2020 Acme.\n{licences.MIT}"]
+    assert licences_of(spark, texts) == [None, None, "MIT"]
