@@ -3,7 +3,12 @@
 A rotation is learned so that the signs of the rotated vectors, their binary codes, lose as little as
 possible. Each Hamming table looks at some bits of the codes; two vectors meet in a table if all of these
 are equal, and enough tables are used for vectors at the threshold to meet in one of them nearly always. Where all
-vectors share a common part, such pairs differ in more bits; how many is measured on a sample. Pairs that meet are compared by the cosine of the original vectors in double precision, so no link is wrong.
+vectors share a common part, such pairs differ in more bits; how many is measured on a sample.
+
+Only numbers and codes go to the tables. A second code, from another rotation, tells chance meetings apart: where
+both codes of two vectors together differ in more bits than those of vectors at the threshold nearly ever do, the
+pair is dropped. The original vectors are fetched only where pairs are left, and compared there by their cosine in
+double precision, so no link is wrong.
 
 Equal vectors are compared once and counted as often as they occur. A table's entry with very many
 vectors is compared in blocks, two at a time. A pair counts only in the first table in which it meets;
@@ -27,10 +32,10 @@ from cardsentry.sources.tables import read_table
 
 #: Vectors from which the rotation is learned, at most.
 SAMPLE = 10_000
-#: Vectors that an entry of a table should hold on average (bringing a vector there takes about as long as
+#: Codes that an entry of a table should hold on average (bringing a code there takes about as long as
 #: comparing it with so many), and that one task compares with as many.
 ENTRY, BLOCK = 500, 2000
-#: Chance that a pair at the threshold meets in no table.
+#: Chance that a pair at the threshold meets in no table, and that its codes are too far apart.
 MISSED = 0.02
 
 
@@ -73,14 +78,14 @@ def table_masks(bits: int, n: int, differences: np.ndarray) -> list[int]:
     """The bits of each table, from shuffled rounds over all bits: as many tables as let all but ``MISSED`` of
     the pairs with these ``differences`` meet.
 
-    A table has at most about ``log2(n / ENTRY)`` bits, and fewer where that takes less work; with none, all
-    vectors are compared."""
+    A table has at most about ``log2(n / ENTRY)`` bits, and fewer where that takes less work. Only if no two
+    vectors can be as far apart as the threshold, which leaves no ``differences``, all of them meet."""
 
     def work(used: int) -> float:
         size = n / 2**used
         return ENTRY * np.ceil(size / BLOCK) + size
 
-    best, least = [0], work(0)
+    best, least = [0], np.inf
     most = min(bits, max(8, int(np.ceil(np.log2(max(n, 1) / ENTRY))))) if len(differences) else 0
     for used in range(1, most + 1):
         rng, order, masks, apart = np.random.default_rng(1), [], [], differences
@@ -94,6 +99,35 @@ def table_masks(bits: int, n: int, differences: np.ndarray) -> list[int]:
     return best
 
 
+def another_rotation(rotation: np.ndarray) -> np.ndarray:
+    """A rotation of the same space whose codes say something new about the vectors."""
+    size = rotation.shape[1]
+    return rotation @ np.linalg.qr(np.random.default_rng(2).standard_normal((size, size)))[0]
+
+
+def _first_met(codes_a: np.ndarray, codes_b: np.ndarray, masks: list[int], table: int) -> np.ndarray:
+    """Whether two codes meet in none of the tables before this one."""
+    first = np.ones(len(codes_a), bool)
+    for mask in masks[:table]:
+        first &= ((codes_a ^ codes_b) & np.uint64(mask).astype(np.int64)) != 0
+    return first
+
+
+def _close_codes(masks: list[int], radius: int) -> Callable[[pa.Table], pa.Table]:
+    def close(rows: pa.Table) -> pa.Table:
+        """The rows of a block that have a partner there whose codes differ in at most ``radius`` bits."""
+        codes, second, side = (rows.column(c).to_numpy() for c in ("code", "second", "side"))
+        apart = np.bitwise_count(codes[:, None] ^ codes) + np.bitwise_count(second[:, None] ^ second)
+        near = apart <= radius
+        np.fill_diagonal(near, False)
+        if side.any():
+            near &= side[:, None] != side
+        a, b = np.nonzero(near)
+        return rows.take(np.unique(a[_first_met(codes[a], codes[b], masks, rows.column("table")[0].as_py())]))
+
+    return close
+
+
 def _units(column: pa.Array) -> np.ndarray:
     x = np.array(column.to_pylist(), np.float64)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
@@ -110,10 +144,7 @@ def _compare(masks: list[int], cosine: float) -> Callable[[pa.Table], pa.Table]:
         if side.any():
             near &= side[:, None] != side
         a, b = np.nonzero(near)
-        differ = codes[a] ^ codes[b]
-        first = np.ones(len(a), bool)
-        for mask in masks[:table]:
-            first &= (differ & np.uint64(mask).astype(np.int64)) != 0
+        first = _first_met(codes[a], codes[b], masks, table)
         count = np.bincount(a[first], copies[b[first]], len(ids)).astype(np.int64)
         root = np.arange(len(ids))
         for x in np.unique(a):
@@ -152,29 +183,36 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     sample = np.stack(sample.to_numpy()).astype(np.float64)
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     mean, rotation = learn_rotation(sample)
-    masks = table_masks(rotation.shape[1], one.count(), threshold_differences(sample, mean, rotation, cosine))
+    turned = another_rotation(rotation)
+    differences = [threshold_differences(sample, mean, r, cosine) for r in (rotation, turned)]
+    masks = table_masks(rotation.shape[1], one.count(), differences[0])
+    apart = sum(np.bitwise_count(d).astype(int) for d in differences)
+    radius = int(np.ceil(np.quantile(apart, 1 - MISSED))) if len(apart) else 128
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                code = binary_codes(_units(batch.column("embedding")) - mean, rotation)
-                yield batch.append_column("code", pa.array(code.view(np.int64)))
+                centred = _units(batch.column("embedding")) - mean
+                both = [pa.array(binary_codes(centred, r).view(np.int64)) for r in (rotation, turned)]
+                yield pa.RecordBatch.from_arrays([batch.column("id"), *both], ["id", "code", "second"])
 
-    coded = saved(one.select("id", "copies", "embedding").mapInArrow(codes, f"id long, copies long, embedding {dict(one.dtypes)['embedding']}, code long"))
+    coded = saved(one.select("id", "embedding").mapInArrow(codes, "id long, code long, second long"))
     signed = [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
     tables = F.posexplode(F.transform(F.array(*map(F.lit, signed)), lambda m: F.col("code").bitwiseAND(m))).alias("table", "entry")
-    entries = coded.select("id", "code", tables)
+    entries = coded.select("id", "code", "second", tables)
     size = entries.groupBy("table", "entry").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("m"))
     own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
     pairs = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     met = (
-        entries.join(size.where("m > 1"), ["table", "entry"]).select("id", "table", "entry", own.alias("own"), pairs.alias("other"))
-        .select("id", "table", "entry", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
+        entries.join(size.where("m > 1"), ["table", "entry"])
+        .select("id", "code", "second", "table", "entry", own.alias("own"), pairs.alias("other"))
+        .select("id", "code", "second", "table", "entry", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
                 (F.col("own") > F.col("other")).cast("int").alias("side"))
     )
-    found = saved(
-        met.join(coded, "id").groupBy("table", "entry", "x", "y").applyInArrow(_compare(masks, cosine), "id long, n long, root long")
-    )
+    block = ["table", "entry", "x", "y"]
+    close = saved(met.groupBy(*block).applyInArrow(_close_codes(masks, radius), met.schema))
+    fetched = close.drop("second").join(one.select("id", "copies", "embedding"), "id")
+    found = saved(fetched.groupBy(*block).applyInArrow(_compare(masks, cosine), "id long, n long, root long"))
     links = found.groupBy("id").agg(F.sum("n").alias("n"))
     roots = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     each = (

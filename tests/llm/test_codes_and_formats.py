@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cardsentry.llm import binary_codes as codes_module
 from cardsentry.llm import chat_format, pieces
 from cardsentry.llm.binary_codes import binary_codes, learn_rotation, near_vectors, table_masks, threshold_differences
 from cardsentry.llm.chat_format import PART, chat_digests, format_chats, text_part
+from cardsentry.llm.common import saved
 from cardsentry.llm.curve_shards import curve_shards, hilbert_index
 
 TEXTS = ["Hello world, a simple test.", "  two  spaces ", "línea\n\nnueva 日本語 😀", "▁marker▁", "", None, "x" * 3000]
@@ -102,6 +104,28 @@ def test_vector_links_against_brute_force(spark):
     assert (got.n_links.loc[900:] == 0).all() and got.kept.loc[900:].all()
 
 
+def test_vectors_go_through_several_tables_and_few_are_fetched(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    n, d = 4000, 48
+    vectors = rng.standard_normal((n, d))
+    vectors[: n // 10] = vectors[n // 10 : n // 5] + 0.4 * rng.standard_normal((n // 10, d))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.9).sum(axis=1) - 1
+    kept = []
+
+    def counted(df):
+        kept.append(saved(df))
+        return kept[-1]
+
+    monkeypatch.setattr(codes_module, "saved", counted)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = near_vectors(rows).toPandas().set_index("vec_id").sort_index()
+    assert (got.n_links.to_numpy() <= links).all() and got.n_links.sum() >= 0.9 * links.sum() > 100
+    close = next(df for df in kept if "side" in df.columns)
+    assert close.select("table").distinct().count() > 1
+    assert close.count() < n / 2
+
+
 @pytest.mark.parametrize("common", [0.0, 0.7, 0.8])
 def test_close_vectors_meet_whatever_all_vectors_share(common):
     """Any two vectors have about the cosine ``common``; the pairs have one of 0.90 to 0.92."""
