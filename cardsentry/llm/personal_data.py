@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +62,7 @@ def plain_spans(text: str) -> list[Span]:
     spans = list(_emails(text))
     if _DIGIT.search(text):
         for m in _IP.finditer(text):
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+            if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
                 spans.append((m.start(), m.end(), "ip"))
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
@@ -88,7 +89,7 @@ _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _SPELLED = re.compile(rf"\bplus[ -]+(?=[0-9]|{_WORD}\b)|\b{_WORD}\b", re.I)
 _HOST = r"[A-Za-z0-9-]+(?:(?: dot |\.)[A-Za-z0-9-]+)*(?: dot |\.)(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu|pl)\b"
 _AT_DOT = re.compile(
-    rf"\s*[(\[{{<]\s*(?P<at>at|@)\s*[)\]}}>]\s*|\s*[(\[{{<]\s*(?:dot|\.)\s*[)\]}}>]\s*"
+    rf"[(\[{{<]\s*(?P<at>at|@)\s*[)\]}}>]\s*|[(\[{{<]\s*(?:dot|\.)\s*[)\]}}>]\s*"
     rf"|(?<=[A-Za-z0-9]) (?P<bare>at) (?={_HOST})|(?<=[A-Za-z0-9]) dot (?=[A-Za-z0-9])",
     re.I,
 )
@@ -133,9 +134,15 @@ def _stands_for_at_sign(text: str, start: int, host: re.Match) -> bool:
 
 
 def _rewrites(text: str) -> Iterator[tuple[int, int, str]]:
+    done = 0
     for m in _AT_DOT.finditer(text):
-        if not m["bare"] or _stands_for_at_sign(text, m.start(), _HERE.match(text, m.end())):
-            yield m.start(), m.end(), "@" if m["at"] or m["bare"] else "."
+        start = m.start()
+        if text[start] != " ":  # white space before a bracket belongs to it; looked at from here, each run is read once
+            while start > done and text[start - 1].isspace():
+                start -= 1
+        done = m.end()
+        if not m["bare"] or _stands_for_at_sign(text, start, _HERE.match(text, done)):
+            yield start, done, "@" if m["at"] or m["bare"] else "."
     for m in _SPELLED.finditer(text):
         yield m.start(), m.end(), DIGIT_WORDS.get(m[0].lower(), "+")
 
@@ -176,9 +183,13 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     """The open finds, and these with the disguised ones that overlap none of them."""
     plain = plain_spans(text)
     spans = list(plain)
+    starts, ends = [s[0] for s in plain], list(accumulate((s[1] for s in plain), max))
+    taken = 0
     for start, end, kind in disguised_spans(text):
-        if all(end <= s[0] or s[1] <= start for s in spans):
+        before = bisect_left(starts, end)  # the open finds that begin before this one ends
+        if start >= taken and (not before or ends[before - 1] <= start):
             spans.append((start, end, kind))
+            taken = end
     return plain, sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
