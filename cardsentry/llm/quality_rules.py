@@ -132,11 +132,13 @@ def default_rules() -> list[Rule]:
     ]
 
 
-def order_rules(counted: DataFrame, rules: Sequence[Rule], sample_rows: int = 2000) -> list[Rule]:
-    """The rules by rejections per second, most first, as measured on at most ``sample_rows`` rows.
+def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 2000) -> list[Rule]:
+    """The rules by rejections per second, most first, as measured on about ``sample_rows`` rows.
 
-    The sample stays in memory while each rule runs over it twice; the faster run counts."""
-    sample = counted.limit(sample_rows).cache()
+    Rows are drawn where they are, and only those drawn are moved and counted. The sample stays in memory while
+    each rule runs over it twice; the faster run counts."""
+    drawn = docs.sample(min(1.0, sample_rows / max(1, docs.count())), seed=0)
+    sample = base_counts(drawn.repartition(docs.sparkSession.sparkContext.defaultParallelism)).cache()
     sample.count()
     gain = {}
     for rule in rules:
@@ -189,7 +191,7 @@ def base_counts(docs: DataFrame) -> DataFrame:
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] | None = None, sample_rows: int = 2000) -> DataFrame:
     """``base_counts`` of ``docs`` and ``kept``: false if a base rule or any other rule rejects the row."""
     counted = base_counts(docs)
-    ordered = order_rules(counted, rules or default_rules(), sample_rows)
+    ordered = order_rules(docs, rules or default_rules(), sample_rows)
     return counted.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(rejected_by(ordered).isNull()))
 
 
