@@ -30,6 +30,8 @@ TARGET_DOCS = 20_000
 BEGINNINGS = (4, 6, 8)
 #: Occurrences, spread as in all documents, that the target model starts from.
 PRIOR = 30.0
+#: Rows around the last one drawn that are put in order, about.
+BAND_ROWS = 100_000
 
 
 def ngram_buckets(text: str | None) -> np.ndarray:
@@ -85,15 +87,18 @@ def gumbel_top_k(weighted: DataFrame, share: float) -> DataFrame:
     k = round(share * n)
     if k in (0, n):
         return keyed.drop("_key").withColumn("kept", F.lit(k > 0))
-    # all above a narrow band around the k-th key are in; only the band is put in order
-    band = [max(0.0, 1 - k / n - 1e-3), min(1.0, 1 - k / n + 1e-3)]
-    low, high = keyed.agg(F.percentile_approx("_key", band, 10_000)).first()[0]
-    above = keyed.where(F.col("_key") > high).count()
-    order = Window.orderBy(F.desc("_key"), "doc_id")
-    last = (
-        keyed.where(F.col("_key").between(low, high)).withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") == k - above).first()
-    )
+    # all above a band around the k-th key are in; the band is narrowed until few rows are left to be put in order
+    band, size, before, above = keyed, n, 2 * n + 1, 0
+    while size > BAND_ROWS and size <= before / 2:
+        at = 1 - (k - above) / size
+        low, high = band.agg(F.percentile_approx("_key", [max(0.0, at - 1e-3), min(1.0, at + 1e-3)], 10_000)).first()[0]
+        inside = F.col("_key").between(low, high)
+        before, (size, above) = size, keyed.agg(F.count_if(inside), F.count_if(F.col("_key") > high)).first()
+        band = keyed.where(inside)
+    # repeated rows share their place, so many of them are one row here
+    places = band.groupBy("_key", "doc_id").agg(F.count("*").alias("_rows"))
+    reached = F.sum("_rows").over(Window.orderBy(F.desc("_key"), "doc_id"))
+    last = places.withColumn("_rank", reached).where(F.col("_rank") >= k - above).orderBy("_rank").first()
     kept = (F.col("_key") > last["_key"]) | ((F.col("_key") == last["_key"]) & (F.col("doc_id") <= last["doc_id"]))
     return keyed.withColumn("kept", F.coalesce(kept, F.lit(False))).drop("_key")
 

@@ -4,12 +4,13 @@ import hashlib
 import random
 import re
 import textwrap
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from cardsentry.llm import jaccard_join, licences, personal_data, quality_rules
+from cardsentry.llm import importance, jaccard_join, licences, personal_data, quality_rules
 from cardsentry.llm.importance import resample
 from cardsentry.llm.source_mix import fair_mix, mix_documents, shares
 
@@ -266,3 +267,57 @@ def test_added_terms_make_another_licence(spark, terms):
     # made-up restrictions behind a copyright notice
     texts = [f"Copyright (c) 2020 Acme. {terms}\n{licences.MIT}", f"Copyright (c) 2020 Acme. {terms} {licences.MIT}", f"Copyright (c) 2020 Acme.\n{licences.MIT}"]
     assert licences_of(spark, texts) == [None, None, "MIT"]
+
+
+def _digits_found(text, pattern, fits):
+    """Leftmost matches of a plain pattern, of which those that fit count."""
+    return [(m.start(), m.end()) for m in re.finditer(pattern, text) if fits(m[0], re.sub("[^0-9]", "", m[0]))]
+
+
+def test_numbers_against_plain_patterns():
+    """Invented strings of digits and separators, many of them almost an address or a number."""
+    rng = random.Random(4)
+
+    def luhn(digits):
+        total = 0
+        for i, d in enumerate(reversed(digits)):
+            total += int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10))
+        return total % 10 == 0
+
+    patterns = {
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m, d: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m, d: 14 <= len(d) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m, d: 10 <= len(d) <= 15),
+    }
+    found = Counter()
+    for _ in range(20_000):
+        text = "".join(rng.choices(["0", "1", "25", "4", "9", ".", " ", "-", "+", "(", "a"], [9, 9, 5, 9, 9, 4, 2, 2, 2, 1, 1], k=45))
+        spans = personal_data.plain_spans(text)
+        for kind, (pattern, fits) in patterns.items():
+            expected = _digits_found(text, pattern, fits)
+            assert [(a, b) for a, b, k in spans if k == kind] == expected, (text, kind)
+            found[kind] += len(expected)
+    assert min(found[k] for k in patterns) > 20
+    assert personal_data.plain_spans("0" * 5000 + ".1.1.1") == [(0, 5006, "ip")]
+
+
+def test_personal_data_in_very_long_texts_takes_linear_time():
+    # made-up addresses
+    began = time.perf_counter()
+    assert personal_data.all_spans("one two" + " " * 1_000_000 + "x") == ([], [])
+    open_ones, every = personal_data.all_spans("ann@example.org, bob (at) example (dot) org; " * 50_000)
+    assert len(open_ones) == 50_000 and len(every) == 100_000
+    assert all(a[1] <= b[0] for a, b in zip(every, every[1:]))
+    assert time.perf_counter() - began < 30
+
+
+@pytest.mark.parametrize("band_rows", [10, 100_000])
+def test_rows_are_drawn_by_weight_and_noise(spark, monkeypatch, band_rows):
+    monkeypatch.setattr(importance, "BAND_ROWS", band_rows)
+    ids = F.when(F.col("id") < 9000, F.col("id")).otherwise(F.col("id") % 7)  # the last rows repeat a few ids
+    rows = spark.range(10_000).select(ids.alias("doc_id")).withColumn("log_weight", F.col("doc_id") % 5 / 2)
+    got = importance.gumbel_top_k(rows, 0.3)
+    u = (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) + 0.5) / F.lit(2.0**53)
+    keyed = got.withColumn("key", F.col("log_weight") - F.log(-F.log(u))).toPandas()
+    last = keyed["key"].sort_values(ascending=False).iloc[2999]
+    assert (keyed.kept == (keyed["key"] >= last)).all() and 3000 <= keyed.kept.sum() < 3200
