@@ -6,8 +6,8 @@ found there up in the long ones by binary search.
 
 Around it, Spark brings together every two documents that can be similar enough. If two sets are that
 similar, then their first quarters, in any common order of all shingles, share one. Shingles that
-many documents hold come last in that order, long ones before short ones. Each shingle has a meeting place, named after one set
-that holds it, so near copies meet in few places. There, sizes and small bitmaps of the sets tell which
+many documents hold come last in that order, the most frequent ones at the end; of the others, long ones come
+before short ones. Each shingle has a meeting place, named after one set that holds it, so near copies meet in few places. There, sizes and small bitmaps of the sets tell which
 could be partners. What these links connect is a group; only then are texts moved, each once and to its
 group, and those without a possible partner stay where they are. A place or group with very many
 documents is dealt out in blocks. Equal sets count as one from the start.
@@ -33,21 +33,20 @@ from cardsentry.llm.shingles import set_key, shingle_set
 
 #: Sets are linked from this similarity on, in hundredths.
 PERCENT = 75
-#: Shingles of this many documents are counted at a time to find the frequent ones ...
-CHUNK_DOCS = 4096
-#: ... which at least one in so many of them hold.
-FREQUENT_ONE_IN = 256
-#: Frequent shingles that every task knows (16 bytes each). Of more, the most frequent ones; the rest
+#: Shingles are counted in one of so many documents; those found in several there are the frequent ones. Their
+#: number of documents is so about the same in every corpus, and what the others bring together grows with its size.
+COUNTED_ONE_IN = 32
+#: Frequent shingles that every task knows (24 bytes each). Of more, the most frequent ones; the rest
 #: are treated like rare ones, which changes speed and no result.
 FREQUENT_LIMIT = 1 << 19
-#: Shingles held at a time while counting, whatever the number of documents.
-CHUNK_SHINGLES = 1 << 22
 #: Documents and shingles that one task compares at a time.
 BLOCK_DOCS, BLOCK_SHINGLES = 2000, 1 << 21
 #: Rows of a few numbers that are sent to all tasks at most; of more, the texts move to them instead.
 BROADCAST_ROWS = 500_000
 #: Bits of a small set's parity bitmap; larger sets have one or two for each shingle.
 BITMAP_BITS = 128
+#: So many times larger are the bitmaps made where the texts are at hand. They leave few but true partners.
+FINE_BITMAPS = 8
 
 
 def least_overlap(size: int | np.ndarray) -> int | np.ndarray:
@@ -70,16 +69,25 @@ class OccurrenceSearch:
         self.postings = np.sort(where * len(sets) + owner)
         self.lengths = np.bincount(where)
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)])
+        self.possible = BitmapSearch(self.sizes, [parity_bitmap(s, FINE_BITMAPS) for s in sets])
 
     def similar_to(self, query: int, wanted: np.ndarray) -> np.ndarray:
-        """Which sets among ``wanted`` (a mask) are similar enough to that of ``query``."""
+        """Which sets among ``wanted`` (a mask) are similar enough to that of ``query``.
+
+        Lists are merged only for sets that sizes and bitmaps leave possible."""
+        possible = self.possible.similar_to(query, wanted)
+        if not len(possible):
+            return possible
+        wanted = np.zeros(len(wanted), bool)
+        wanted[possible] = True
         n, lists = len(self.sizes), self.lists_of[query]
         lists = lists[np.argsort(self.lengths[lists], kind="stable")]
         least = least_overlap(len(lists))
         longest = self.lengths[lists[-1]]
         n_long = min(least - 1, int(least / (0.01 * np.log2(longest + 1) + 1)))
         short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
-        merged = heapq.merge(*[(self.postings[self.starts[i] : self.starts[i + 1]] - i * n).tolist() for i in short])
+        owners = (self.postings[self.starts[i] : self.starts[i + 1]] - i * n for i in short)
+        merged = heapq.merge(*[x[wanted[x]].tolist() for x in owners])
         found = np.bincount(np.fromiter(merged, np.int64), minlength=n)
         candidates = np.flatnonzero((found >= least - n_long) & wanted)
         if len(candidates) and n_long:
@@ -91,10 +99,10 @@ class OccurrenceSearch:
         return candidates[100 * shared >= PERCENT * (len(lists) + self.sizes[candidates] - shared)]
 
 
-def parity_bitmap(shingles: np.ndarray) -> bytes:
+def parity_bitmap(shingles: np.ndarray, times: int = 1) -> bytes:
     """For each bit, whether an odd number of shingles fall on it. Two bitmaps differ in at most as many bits
-    as shingles are in only one of the sets. Its size is a power of two."""
-    bits = max(BITMAP_BITS, 1 << len(shingles).bit_length())
+    as shingles are in only one of the sets. Its size is a power of two, as ``times`` must be."""
+    bits = max(BITMAP_BITS, 1 << len(shingles).bit_length()) * times
     counts = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(bool)).tobytes()
 
@@ -158,33 +166,30 @@ def linked(search: OccurrenceSearch | BitmapSearch, queries: np.ndarray | None =
 # --- bringing documents together ------------------------------------------------------------------
 
 
-def _sets_and_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document its set's size and key; for each chunk the shingles that many hold."""
-    sets: list[np.ndarray] = []
-    keys: list[int] = []
-
-    def frequent() -> pa.RecordBatch:
-        token, first, count = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-        owner = np.repeat(np.array(keys, np.int64), [len(s) for s in sets])
-        often = np.flatnonzero(count >= max(8, len(sets) // FREQUENT_ONE_IN))
-        return rows(token=token[often].view(np.int64), n=count[often], key=owner[first[often]])
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document its set's size, key and bitmap."""
+    for batch in batches:
+        own = [shingle_set(t) for t in batch.column("text").to_pylist()]
+        columns = [pa.array([len(s) for s in own], pa.int64()), pa.array([*map(set_key, own)], pa.int64())]
+        columns.append(pa.array([*map(parity_bitmap, own)], pa.binary()))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n", "key", "bits"])
 
-    def rows(doc_id=None, token=None, n=(), key=(), bits=None) -> pa.RecordBatch:
-        filled = lambda x, kind=pa.int64(): pa.nulls(len(n), kind) if x is None else pa.array(x, kind)
-        columns = [*map(filled, (doc_id, token, n, key)), filled(bits, pa.binary())]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "token", "n", "key", "bits"])
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every shingle of each document, with the key of its set."""
     for batch in batches:
-        own = [shingle_set(t) for t in batch.column("text").to_pylist()]
-        own_keys = [set_key(s) for s in own]
-        yield rows(doc_id=batch.column("doc_id"), n=[len(s) for s in own], key=own_keys, bits=[*map(parity_bitmap, own)])
-        sets += own
-        keys += own_keys
-        if len(sets) >= CHUNK_DOCS or sum(map(len, sets)) >= CHUNK_SHINGLES:
-            yield frequent()
-            sets, keys = [], []
-    if sets:
-        yield frequent()
+        for text in batch.column("text").to_pylist():
+            s = shingle_set(text)
+            yield pa.RecordBatch.from_arrays([pa.array(s.view(np.int64)), pa.array(np.full(len(s), set_key(s)))], ["token", "key"])
+
+
+def frequent_shingles(docs: DataFrame) -> DataFrame:
+    """(token, n, key) of the shingles that several different sets among the counted documents hold: in how many
+    documents, and one of the sets. Which ones are found changes speed and no result."""
+    counted = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(COUNTED_ONE_IN)) == 0)
+    found = counted.mapInArrow(_shingles, "token long, key long").groupBy("token")
+    found = found.agg(F.count("*").alias("n"), F.min("key").alias("key"), F.max("key").alias("other"))
+    return found.where("key <> other").drop("other").orderBy(F.desc("n"), "token").limit(FREQUENT_LIMIT)
 
 
 def _prefixes(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -192,7 +197,7 @@ def _prefixes(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Itera
     the shingle is a frequent one, whose place every task knows."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, place = frequent.value
+        known, place, times = frequent.value
         for batch in batches:
             tokens, keys, sizes, met = [], [], [], []
             for text in batch.column("text").to_pylist():
@@ -201,13 +206,16 @@ def _prefixes(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Itera
                     continue
                 at = np.minimum(np.searchsorted(known, s), len(known) - 1)
                 often = known[at] == s
-                first = np.concatenate([s[~often], s[often]])[: len(s) - least_overlap(len(s)) + 1]
-                rare = min(len(first), len(s) - int(often.sum()))
+                n_first = len(s) - least_overlap(len(s)) + 1
+                first = s[~often][:n_first]
+                rare = len(first)
                 key = set_key(s)
-                tokens.append(first[:rare])
+                tokens.append(first)
                 keys.append(key)
                 sizes.append(rare)
-                met += [(key, p) for p in np.unique(place[at[often]][: len(first) - rare])]
+                at = at[often]
+                at = at[np.argsort(times[at], kind="stable")][: n_first - rare]
+                met += [(key, p) for p in np.unique(place[at])]
             if tokens:
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -273,18 +281,13 @@ def similar_components(docs: DataFrame) -> DataFrame:
     smallest doc_id."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    known = saved(docs.mapInArrow(_sets_and_frequent, "doc_id long, token long, n long, key long, bits binary"))
-    sets = known.where("token is null").select("doc_id", "n", "key", "bits")
-    top = (
-        known.where("token is not null").groupBy("token").agg(F.sum("n").alias("n"), F.min("key").alias("key"))
-        .orderBy(F.desc("n"), "token").limit(FREQUENT_LIMIT).toPandas()
-    )
-    token, place = top["token"].to_numpy(np.int64).view(np.uint64), top["key"].to_numpy(np.int64)
-    order = np.argsort(token)
+    sets = saved(docs.mapInArrow(_sets, "doc_id long, n long, key long, bits binary"))
+    top = frequent_shingles(docs).toPandas()
     # one entry that no set holds keeps the table from being empty
-    frequent = spark.sparkContext.broadcast(
-        (np.append(token[order], np.uint64(2**64 - 1)), np.append(place[order], np.int64(0)))
-    )
+    token = np.append(top["token"].to_numpy(np.int64).view(np.uint64), np.uint64(2**64 - 1))
+    order = np.argsort(token)
+    place, times = (np.append(top[c].to_numpy(np.int64), np.int64(0))[order] for c in ("key", "n"))
+    frequent = spark.sparkContext.broadcast((token[order], place, times))
     prefixes = docs.mapInArrow(_prefixes(frequent), "token long, key long, place long")
     # both kinds of rows go through one exchange, so that texts are read once for them
     prefixes = saved(

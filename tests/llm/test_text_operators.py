@@ -61,6 +61,27 @@ def test_jaccard_components_equal_brute_force(spark, rows, monkeypatch, block):
     assert {tuple(r) for r in got} == components(rows)
 
 
+def test_texts_with_one_common_phrase_do_not_meet(spark, monkeypatch):
+    """Made-up texts of which one in 300 holds a long phrase: a share too small to see in a few thousand of them."""
+    monkeypatch.setattr(jaccard_join, "_join_at_places", lambda docs, sets, meetings: meetings)
+    own = F.concat_ws(" ", *[F.concat(F.lit(f"w{k}"), "doc_id") for k in range(12)])
+    phrase = F.when(F.col("doc_id") % 300 == 0, F.lit(" considerably longer words everybody repeats"))
+    docs = spark.range(60_000).withColumnRenamed("id", "doc_id").withColumn("text", F.concat(own, F.coalesce(phrase, F.lit(""))))
+    assert jaccard_join.similar_components(docs).count() == 0
+
+
+def test_lists_are_merged_for_possible_partners_only(monkeypatch):
+    merged = []
+    monkeypatch.setattr(jaccard_join.heapq, "merge", lambda *lists: merged.extend(sum(lists, [])) or sorted(sum(lists, [])))
+    hashes = jaccard_join.np.random.default_rng(3).integers(0, 2**63, (21, 100), "uint64")
+    # all sets share half of their shingles; only the last two are similar
+    sets = [jaccard_join.np.unique([*hashes[20, :50], *own[:50]]) for own in hashes[:20]]
+    sets.append(jaccard_join.np.unique([*sets[19][:95], *hashes[20, 90:95]]))
+    links, _ = jaccard_join.linked(jaccard_join.OccurrenceSearch(sets))
+    assert [{*map(int, link)} for link in links] == [{19, 20}]
+    assert set(merged) == {19} or set(merged) == {20}
+
+
 def test_one_of_each_group_stays(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     kept = {r.doc_id for r in jaccard_join.keep_first_of_group(spark, docs, "").collect()}
