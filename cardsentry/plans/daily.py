@@ -17,6 +17,7 @@ later days take notice when they are run again.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -81,7 +82,7 @@ def detect_day(
     recent, since_full = _saved_before(spark, f"{out_path}/recent", _RECENT_SCHEMA, day)
     visited, _ = _saved_before(spark, f"{out_path}/visited", _VISITED_SCHEMA, day)
     cards = transactions.select("card_id").distinct()
-    own = recent.join(cards, "card_id", "left_semi")
+    own = recent.join(cards, "card_id", "left_semi").persist()
 
     busiest = transactions.groupBy("card_id").count().agg(F.max("count")).first()[0] or 0
     if history_cfg.hot_card_rows is not None and busiest <= history_cfg.hot_card_rows // 2:
@@ -100,6 +101,7 @@ def detect_day(
     seen.groupBy("card_id").agg(F.collect_set("region").alias("visited")).write.mode("overwrite").parquet(f"{out_path}/visited/{target}")
     # written last: a day counts as saved by its recent rows
     last_rows(rows, history_cfg, end_ms).select(_RECENT).write.mode("overwrite").parquet(f"{out_path}/recent/{target}")
+    own.unpersist()
 
 
 def detect_daily_increment(
@@ -111,13 +113,23 @@ def detect_daily_increment(
     history_cfg: HistoryConfig | None = None,
 ) -> DataFrame:
     """Run detection for each of ``days`` (default: all days with rows), oldest first, and return all alerts
-    under ``out_path`` with the day that raised them."""
+    under ``out_path`` with the day that raised them.
+
+    For several days, the history is read once and dealt out by day below ``out_path/by_day``."""
     out_path = out_path or new_run_path(spark, "detect_daily_increment")
     boxes = region_boxes(read_table(spark, root, "region_boxes"))
     transactions = read_table(spark, root, "card_txns")
     if days is None:
         days = [r.day for r in transactions.select(event_day(F.col("timestamp")).alias("day")).distinct().collect()]
+    if len(days) > 1:
+        by_day = f"{out_path}/by_day/{uuid.uuid4().hex}"
+        dated = transactions.withColumn("run_date", event_day(F.col("timestamp")))
+        dated.where(F.col("run_date").isin(days)).write.partitionBy("run_date").parquet(by_day)
+        dated = spark.read.schema(dated.schema).parquet(by_day)
     for day in sorted(days):
+        if len(days) > 1:
+            detect_day(spark, dated.where(F.col("run_date") == day).drop("run_date"), day, out_path, boxes, cfg, history_cfg)
+            continue
         # a range of times, so that files and row groups of other days are skipped
         start = (day - dt.date(1970, 1, 1)).days * DAY_MS
         times = F.timestamp_millis(F.lit(start)), F.timestamp_millis(F.lit(start + DAY_MS))

@@ -80,3 +80,12 @@ def test_an_empty_history_gives_no_alerts(spark, catalog, scratch):
     spark.read.parquet(table_path(catalog, "card_txns")).limit(0).write.parquet(table_path(scratch, "card_txns"))
     spark.read.parquet(table_path(catalog, "region_boxes")).write.parquet(table_path(scratch, "region_boxes"))
     assert daily.detect_daily_increment(spark, scratch, out_path=f"{scratch}/out").collect() == []
+
+
+def test_several_days_read_the_history_once(spark, catalog, scratch, monkeypatch):
+    read = []
+    files = lambda tx: {r[0] for r in tx.select(F.input_file_name()).distinct().collect()}
+    monkeypatch.setattr(daily, "detect_day", lambda spark, tx, *rest: read.append(files(tx)))
+    daily.detect_daily_increment(spark, catalog, out_path=scratch)
+    assert len(read) == 4 and all(read)
+    assert len(set.union(*read)) == sum(map(len, read)), "no file holds rows of two days"
