@@ -10,6 +10,8 @@ Folders under the output path, all partitioned by ``run_date``:
 * ``recent`` and ``visited`` -- the saved history. A day saves the cards it saw; every seventh saves all cards,
   so a run never reads more than seven days' worth.
 
+A run over several days also leaves a copy of their rows under ``by_day``, which no later run reads.
+
 Running a day again replaces its own partitions and reads what was saved before it. If its rows have changed,
 later days take notice when they are run again.
 """
